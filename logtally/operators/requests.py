@@ -20,14 +20,14 @@ REQUEST_COLUMNS = ["is_valid", "host", "day_label", "day", "url", "status", "byt
 MALFORMED_HOST = "invalid_data"
 
 
-def parse_requests(lines: DataFrame, value: str = "value") -> DataFrame:
+def parse_requests(lines: DataFrame, value: str = "value", keep_value: bool = False) -> DataFrame:
     """Add the request fields to a table of log lines.
 
-    Every input column is kept (``file_name`` and ``line_no`` travel along)
-    except ``value``, and the request columns are appended:
-    ``is_valid, host, day_label, day, url, status, bytes``.
+    Every input column is kept (``file_name`` and ``line_no`` travel along),
+    ``value`` only with ``keep_value``, and the request columns are
+    appended: ``is_valid, host, day_label, day, url, status, bytes``.
     """
-    keep = [c for c in lines.columns if c != value]
+    keep = [c for c in lines.columns if c != value or keep_value]
     v = F.col(value)
     # One projection extracts the raw groups; the next derives the typed
     # fields, so each regular expression runs once per line.

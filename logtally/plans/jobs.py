@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from logtally.operators import approx, registry, requests, traffic, words
-from logtally.plans import report
+from logtally.plans import ingest, report
+from logtally.session import scratch_dir
 from logtally.sources import tables
 
 # Marker of the truncated host whose lines the first traffic job skips.
@@ -196,3 +197,17 @@ def distinct_words(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_word_counts(spark: SparkSession, folder: str) -> DataFrame:
     return words.document_word_counts(tables.documents(spark, folder))
+
+
+def malformed_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Ingest ``log_lines`` into a fresh request table; return its quarantine."""
+    table = scratch_dir(spark, "requests")
+    return ingest.quarantine_malformed(tables.log_lines(spark, folder), table)
+
+
+def report_text_file(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the text report of a folder's ``log_lines``; return its lines in order."""
+    out = scratch_dir(spark, "traffic-report-text")
+    source = tables.table_path(folder, "log_lines")
+    report.write_text_report(spark, request_table(spark, folder), source, out)
+    return spark.read.text(out)

@@ -21,7 +21,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logtally.operators.ranking import top_k, with_position
+from logtally.operators.requests import parse_requests
 from logtally.operators.traffic import NOT_FOUND
+from logtally.sources.files import read_lines
 
 REPORT_SCHEMA = "question int, metric string, position bigint, item string, value bigint"
 
@@ -198,3 +200,12 @@ def write_text_report(
     ordered = text.orderBy("question", "part", "position").select("value")
     ordered.coalesce(1).write.mode("overwrite").text(path)
     return report
+
+
+def run_traffic_report(spark: SparkSession, paths, out: str, k: int = 5) -> DataFrame:
+    """Read log files by path or glob, answer the five questions, save the report.
+
+    The report at ``out`` is replaced; it is returned read back.
+    """
+    write_report(traffic_report(parse_requests(read_lines(spark, paths)), k), out)
+    return spark.read.schema(REPORT_SCHEMA).parquet(out)

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pathlib import Path
 
 _ROOT = Path(__file__).parent
-_FOLDERS = ["operators", "plans", "streaming"]
+_FOLDERS = ["sources", "operators", "plans", "streaming"]
 _SHARED = {
     "requests": _ROOT / "operators" / "request_fields.sql",
     "tokens": _ROOT / "operators" / "text_tokens.sql",
