@@ -52,7 +52,7 @@ def _loader(spark: SparkSession, landing_root: str, table: str, loaded: str):
         )
         names = sorted(r.file_name for r in new_files.collect())
         if names:
-            lines = read_numbered_lines(spark, [root + name for name in names], root)
+            lines = read_numbered_lines(spark, [root + name for name in names], landing_root)
             (
                 stored_rows(lines)
                 .write.mode("overwrite")

@@ -43,3 +43,9 @@ def qualified_path(spark: SparkSession, path: str) -> str:
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return fs.makeQualified(hadoop_path).toUri().toString()
+
+
+def path_component(spark: SparkSession, path: str) -> str:
+    """The path part of a fully qualified path, without scheme or authority."""
+    jvm = spark.sparkContext._jvm
+    return jvm.java.net.URI(qualified_path(spark, path)).getPath()

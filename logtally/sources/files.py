@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from logtally.session import qualified_path
+from logtally.session import path_component
 
 # Above this many file splits the split table is joined with a shuffle
 # instead of being broadcast; each split row is a path and three longs.
@@ -41,10 +41,11 @@ def read_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
 def _relative_name(spark: SparkSession, path_col, root: str | None):
     if root is None:
         return path_col
-    # Names below the landing root keep their leading '/'.
-    prefix = qualified_path(spark, root).rstrip("/")
+    # Compare paths without scheme and authority (file:/, file:///, hdfs://nn/).
+    prefix = path_component(spark, root).rstrip("/")
+    plain = F.regexp_replace(path_col, r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?", "")
     return F.when(
-        path_col.startswith(prefix), F.substring(path_col, len(prefix) + 1, 1 << 30)
+        plain.startswith(prefix + "/"), F.substring(plain, len(prefix) + 1, 1 << 30)
     ).otherwise(path_col)
 
 
