@@ -22,6 +22,12 @@ LINE_PATTERN = r'(?s)^(\S+) (\S+) (\S+) \[([^\]]*)\] "(.*)" (\d{3}) (\S+)\s*\z'
 # The first token of any line, possibly empty.
 HOST_PATTERN = r"^(\S*)"
 
+# A valid line rewritten by LINE_PATTERN into a layout that splits
+# exactly: STATUS ' ' BYTES ' ' STAMP ']' REQUEST. Status and bytes hold no
+# white space and the stamp no ']', so a split on ' ' into three pieces,
+# then of the last piece on ']' into two, recovers every field.
+FIELDS_LAYOUT = "$6 $7 $4]$5"
+
 # A leading upper-case method word with the white space after it.
 METHOD_PATTERN = r"^[A-Z]+\s+"
 
@@ -46,11 +52,6 @@ def line_host(value: str | Column = "value") -> Column:
     return F.regexp_extract(_col(value), HOST_PATTERN, 1)
 
 
-def line_field(value: str | Column, group: int) -> Column:
-    """One group of LINE_PATTERN; empty string when the line does not match."""
-    return F.regexp_extract(_col(value), LINE_PATTERN, group)
-
-
 def day_label_of_stamp(stamp: Column) -> Column:
     """The stamp up to its first colon: the day as logged, zone never applied."""
     return F.substring_index(stamp, ":", 1)
@@ -67,6 +68,16 @@ def url_of_request(request: Column) -> Column:
     return F.trim(F.regexp_replace(without_method, PROTOCOL_PATTERN, ""))
 
 
+def fields_of_line(value: str | Column = "value") -> Column:
+    """The line in FIELDS_LAYOUT when valid; the line unchanged when not.
+
+    One regular-expression match per line yields every field. A valid line
+    always changes (it loses at least its host, the brackets and quotes),
+    so ``fields != value`` tells valid lines apart.
+    """
+    return F.regexp_replace(_col(value), LINE_PATTERN, FIELDS_LAYOUT)
+
+
 def bytes_of_token(token: Column) -> Column:
     """The byte count when the token is an integer, else null."""
     return token.try_cast("bigint")

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logtally.operators.ranking import top_k
-from logtally.operators.traffic import valid, with_status
+from logtally.operators.traffic import valid, with_day, with_status
 from logtally.operators.words import words
 
 # Relative standard deviation asked of HyperLogLog++ (about 1%, so a 5%
@@ -46,10 +46,11 @@ def approx_distinct_hosts(requests: DataFrame) -> DataFrame:
 
 def approx_daily_distinct_hosts(requests: DataFrame) -> DataFrame:
     """``day_label, day, n_requests, n_hosts_est`` per logged day."""
-    return valid(requests).groupBy("day_label", "day").agg(
+    per_day = valid(requests).groupBy("day_label").agg(
         F.count(F.lit(1)).alias("n_requests"),
         F.approx_count_distinct("host", DISTINCT_RSD).cast("double").alias("n_hosts_est"),
     )
+    return with_day(per_day)
 
 
 def approx_distinct_words(lines: DataFrame, value: str = "value") -> DataFrame:

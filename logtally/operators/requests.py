@@ -29,25 +29,33 @@ def parse_requests(lines: DataFrame, value: str = "value", keep_value: bool = Fa
     """
     keep = [c for c in lines.columns if c != value or keep_value]
     v = F.col(value)
-    # One projection extracts the raw groups; the next derives the typed
-    # fields, so each regular expression runs once per line.
-    raw = lines.select(
-        *keep,
-        L.line_is_valid(v).alias("is_valid"),
-        L.line_host(v).alias("host"),
-        L.line_field(v, 4).alias("_stamp"),
-        L.line_field(v, 5).alias("_request"),
-        L.line_field(v, 6).alias("_status"),
-        L.line_field(v, 7).alias("_bytes"),
+    # Each step is its own projection so every intermediate is computed
+    # once per line: one match, then plain splits of the rewritten text.
+    matched = lines.select(
+        *keep, L.line_host(v).alias("host"), L.fields_of_line(v).alias("_fields"),
+        v.alias("_line"),
+    )
+    cut = matched.select(
+        *keep, "host", (F.col("_fields") != F.col("_line")).alias("is_valid"),
+        F.split("_fields", " ", 3).alias("_parts"),
+    )
+    tail = cut.select(
+        *keep, "host", "is_valid",
+        F.get("_parts", 0).alias("_status"), F.get("_parts", 1).alias("_bytes"),
+        F.split(F.get("_parts", 2), "]", 2).alias("_stamp_request"),
+    )
+    fields = tail.select(
+        *keep, "host", "is_valid", "_status", "_bytes",
+        L.day_label_of_stamp(F.get("_stamp_request", 0)).alias("_label"),
+        F.get("_stamp_request", 1).alias("_request"),
     )
     valid = F.col("is_valid")
-    label = F.when(valid, L.day_label_of_stamp(F.col("_stamp")))
-    return raw.select(
+    return fields.select(
         *keep,
         "is_valid",
         "host",
-        label.alias("day_label"),
-        F.when(valid, L.day_of_label(L.day_label_of_stamp(F.col("_stamp")))).alias("day"),
+        F.when(valid, F.col("_label")).alias("day_label"),
+        F.when(valid, L.day_of_label(F.col("_label"))).alias("day"),
         F.when(valid, L.url_of_request(F.col("_request"))).alias("url"),
         F.when(valid, F.col("_status").cast("int")).alias("status"),
         F.when(valid, L.bytes_of_token(F.col("_bytes"))).alias("bytes"),
@@ -71,15 +79,6 @@ def malformed_lines(requests: DataFrame) -> DataFrame:
     )
 
 
-def split_malformed(parsed: DataFrame, value: str = "value") -> tuple[DataFrame, DataFrame]:
-    """Split parsed lines that still carry their text into (valid, malformed).
-
-    ``parsed`` is a line table with ``is_valid`` added; the malformed side
-    keeps the line untouched for a quarantine table.
-    """
-    return parsed.filter(F.col("is_valid")), parsed.filter(~F.col("is_valid"))
-
-
 def with_line_check(lines: DataFrame, value: str = "value") -> DataFrame:
     """Add ``is_valid`` to a line table without parsing the fields."""
     return lines.withColumn("is_valid", L.line_is_valid(F.col(value)))

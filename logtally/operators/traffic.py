@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from logtally.functions.logline import day_of_label
 from logtally.operators.ranking import top_k, top_k_per_group, with_position
 from logtally.operators.requests import MALFORMED_HOST
 
@@ -31,6 +32,20 @@ def _count_if(cond: Column, name: str) -> Column:
     return F.count(F.when(cond, F.lit(1))).alias(name)
 
 
+def with_day(per_label: DataFrame) -> DataFrame:
+    """Add ``day`` after ``day_label``, derived from the label.
+
+    The date is a function of the label alone, so day questions group by
+    the label and parse it once per group instead of once per line.
+    """
+    cols = []
+    for c in per_label.columns:
+        cols.append(c)
+        if c == "day_label":
+            cols.append(day_of_label(F.col("day_label")).alias("day"))
+    return per_label.select(*cols)
+
+
 def valid(requests: DataFrame) -> DataFrame:
     return requests.filter(F.col("is_valid"))
 
@@ -99,17 +114,19 @@ def bytes_by_host(requests: DataFrame) -> DataFrame:
 
 def daily_distinct_hosts(requests: DataFrame) -> DataFrame:
     """``day_label, day, n_requests, n_hosts`` per logged day."""
-    per_host_day = valid(requests).groupBy("day_label", "day", "host").agg(_n())
-    return per_host_day.groupBy("day_label", "day").agg(
-        F.sum("n").alias("n_requests"), F.count(F.lit(1)).alias("n_hosts")
+    per_host_day = valid(requests).groupBy("day_label", "host").agg(_n())
+    return with_day(
+        per_host_day.groupBy("day_label").agg(
+            F.sum("n").alias("n_requests"), F.count(F.lit(1)).alias("n_hosts")
+        )
     )
 
 
 def first_seen_hosts_by_day(requests: DataFrame) -> DataFrame:
     """``day, n_new_hosts``: hosts counted on the earliest real day they appear."""
+    host_days = with_day(valid(requests).groupBy("host", "day_label").agg(_n()))
     first_day = (
-        valid(requests)
-        .filter(F.col("day").isNotNull())
+        host_days.filter(F.col("day").isNotNull())
         .groupBy("host")
         .agg(F.min("day").alias("day"))
     )
@@ -143,7 +160,7 @@ def not_found_top_urls(requests: DataFrame, k: int = 5) -> DataFrame:
 
 def not_found_by_day(requests: DataFrame) -> DataFrame:
     """``position, day_label, day, n`` with days ordered by their text."""
-    per_day = with_status(requests).groupBy("day_label", "day").agg(_n())
+    per_day = with_day(with_status(requests).groupBy("day_label").agg(_n()))
     return with_position(per_day, [F.asc("day_label")]).select(
         "position", "day_label", "day", "n"
     )
@@ -151,7 +168,7 @@ def not_found_by_day(requests: DataFrame) -> DataFrame:
 
 def not_found_by_day_calendar(requests: DataFrame) -> DataFrame:
     """``position, day_label, day, n`` in calendar order, unreal days last."""
-    per_day = with_status(requests).groupBy("day_label", "day").agg(_n())
+    per_day = with_day(with_status(requests).groupBy("day_label").agg(_n()))
     return with_position(per_day, [F.asc_nulls_last("day"), F.asc("day_label")]).select(
         "position", "day_label", "day", "n"
     )
@@ -164,7 +181,7 @@ def not_found_by_host(requests: DataFrame) -> DataFrame:
 
 def not_found_by_url_day(requests: DataFrame) -> DataFrame:
     """``url, day_label, day, n``: 404 lines per URL and logged day."""
-    return with_status(requests).groupBy("url", "day_label", "day").agg(_n())
+    return with_day(with_status(requests).groupBy("url", "day_label").agg(_n()))
 
 
 def dead_link_days(requests: DataFrame) -> DataFrame:
@@ -180,15 +197,11 @@ def dead_link_days(requests: DataFrame) -> DataFrame:
 
 def not_found_rate_by_day(requests: DataFrame) -> DataFrame:
     """``day_label, day, n_requests, n_not_found, rate`` per logged day."""
-    return (
-        valid(requests)
-        .groupBy("day_label", "day")
-        .agg(
-            F.count(F.lit(1)).alias("n_requests"),
-            _count_if(F.col("status") == NOT_FOUND, "n_not_found"),
-        )
-        .withColumn("rate", F.col("n_not_found") / F.col("n_requests"))
+    per_day = valid(requests).groupBy("day_label").agg(
+        F.count(F.lit(1)).alias("n_requests"),
+        _count_if(F.col("status") == NOT_FOUND, "n_not_found"),
     )
+    return with_day(per_day).withColumn("rate", F.col("n_not_found") / F.col("n_requests"))
 
 
 # Bytes, URLs, statuses, days -----------------------------------------------
@@ -201,8 +214,8 @@ def total_bytes(requests: DataFrame) -> DataFrame:
 
 def bytes_by_day(requests: DataFrame) -> DataFrame:
     """``day_label, day, n_requests, total_bytes`` per logged day."""
-    return valid(requests).groupBy("day_label", "day").agg(
-        F.count(F.lit(1)).alias("n_requests"), _bytes_sum()
+    return with_day(
+        valid(requests).groupBy("day_label").agg(F.count(F.lit(1)).alias("n_requests"), _bytes_sum())
     )
 
 
@@ -230,7 +243,7 @@ def requests_by_status(requests: DataFrame) -> DataFrame:
 
 def status_by_day(requests: DataFrame) -> DataFrame:
     """``day_label, day, status, n`` per logged day and status."""
-    return valid(requests).groupBy("day_label", "day", "status").agg(_n())
+    return with_day(valid(requests).groupBy("day_label", "status").agg(_n()))
 
 
 def status_top_urls(requests: DataFrame, k: int = 5) -> DataFrame:
@@ -242,12 +255,10 @@ def status_top_urls(requests: DataFrame, k: int = 5) -> DataFrame:
 
 def unparsable_days(requests: DataFrame) -> DataFrame:
     """``day_label, n, n_not_found`` for logged days that are not real dates."""
-    return (
-        valid(requests)
-        .filter(F.col("day").isNull())
-        .groupBy("day_label")
-        .agg(F.count(F.lit(1)).alias("n"), _count_if(F.col("status") == NOT_FOUND, "n_not_found"))
+    per_label = valid(requests).groupBy("day_label").agg(
+        F.count(F.lit(1)).alias("n"), _count_if(F.col("status") == NOT_FOUND, "n_not_found")
     )
+    return with_day(per_label).filter(F.col("day").isNull()).drop("day")
 
 
 # Deliveries ----------------------------------------------------------------

@@ -7,10 +7,11 @@ and an empty item.
 
 All five answers come from one pre-aggregate, the *traffic summary*: one
 row per host (lines, bytes) plus one row per (URL, logged day) of the 404
-lines. It is built in a single scan with one shuffle; every answer is a
-small aggregate over it, and Spark reuses the summary's exchange for all
-five branches instead of reading the input again. The same summary is
-what the streaming report keeps as state.
+lines. It is built in a single scan with one shuffle, partially
+aggregated on the map side, and checkpointed; every answer is then a small
+aggregate over it. Its size follows the distinct hosts and the distinct
+404 URL-days, not the lines. The same summary is what the streaming
+report keeps as state.
 """
 
 from __future__ import annotations
@@ -32,7 +33,7 @@ NOT_FOUND_ENTRY = "not_found"
 
 
 def summary_entries(requests: DataFrame, count_not_found: Column | None = None) -> DataFrame:
-    """Per line, the summary entries it adds to: ``kind, key, day_label, day, bytes``.
+    """Per line, the summary entries it adds to: ``kind, key, day_label, bytes``.
 
     Every line adds a host entry; a 404 line also adds a not-found entry
     keyed by URL and day. ``count_not_found`` (a boolean column) can keep
@@ -45,14 +46,12 @@ def summary_entries(requests: DataFrame, count_not_found: Column | None = None)
         F.lit(HOST_ENTRY).alias("kind"),
         F.col("host").alias("key"),
         F.lit(None).cast("string").alias("day_label"),
-        F.lit(None).cast("date").alias("day"),
         F.col("bytes").alias("bytes"),
     )
     not_found_entry = F.struct(
         F.lit(NOT_FOUND_ENTRY).alias("kind"),
         F.col("url").alias("key"),
         F.col("day_label").alias("day_label"),
-        F.col("day").alias("day"),
         F.lit(None).cast("bigint").alias("bytes"),
     )
     entries = F.when(is_404, F.array(host_entry, not_found_entry)).otherwise(
@@ -62,14 +61,19 @@ def summary_entries(requests: DataFrame, count_not_found: Column | None = None)
 
 
 def summarize(entries: DataFrame) -> DataFrame:
-    """Aggregate summary entries: ``kind, key, day_label, day, n, bytes``."""
-    return entries.groupBy("kind", "key", "day_label", "day").agg(
+    """Aggregate summary entries: ``kind, key, day_label, n, bytes``."""
+    return entries.groupBy("kind", "key", "day_label").agg(
         F.count(F.lit(1)).alias("n"), F.sum("bytes").alias("bytes")
     )
 
 
 def traffic_summary(requests: DataFrame, count_not_found: Column | None = None) -> DataFrame:
-    return summarize(summary_entries(requests, count_not_found))
+    """The summary, written once to the checkpoint folder and read back.
+
+    The five answers read it in separate branches of one plan; saving it
+    first means the input is scanned and parsed once, not once per branch.
+    """
+    return summarize(summary_entries(requests, count_not_found)).checkpoint()
 
 
 def _scalar(question: int, metric: str, value: Column, rows: DataFrame) -> DataFrame:

@@ -10,6 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from logtally.session import checkpoint_root
+
 LOG_LINES_SCHEMA = "file_name string, line_no bigint, value string"
 TEXT_LINES_SCHEMA = "file_name string, line_no bigint, value string"
 LOG_FILES_SCHEMA = (
@@ -18,6 +20,25 @@ LOG_FILES_SCHEMA = (
 )
 
 
+def spread(df: DataFrame, key: list[str]) -> DataFrame:
+    """Spread a table read as fewer partitions than the session has cores.
+
+    Parsing and tokenising cost CPU per row, so a table stored as one
+    unsplittable file or row group would otherwise run in a single task.
+    Such a table is hash-partitioned on its row key and checkpointed: the
+    checkpoint keeps the optimizer from pushing filters on parsed fields
+    back below the exchange, which would parse in the single scan task
+    again. A large table already arrives in many splits and is returned
+    unchanged, so only small inputs pay for the exchange.
+    """
+    spark = df.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    checkpoint_root(spark)
+    return df.repartition(cores, *key).checkpoint()
+
+
 def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
@@ -27,7 +48,7 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def log_lines(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "log_lines")
+    return spread(read_table(spark, folder, "log_lines"), ["file_name", "line_no"])
 
 
 def log_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -35,8 +56,8 @@ def log_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def text_lines(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "text_lines")
+    return spread(read_table(spark, folder, "text_lines"), ["file_name", "line_no"])
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "documents")
+    return spread(read_table(spark, folder, "documents"), ["doc_id"])

@@ -124,7 +124,7 @@ def read_total_bytes(spark: SparkSession, sink: str) -> DataFrame:
 def start_traffic_summary(lines, sink, checkpoint, trigger=None) -> StreamingQuery:
     """The traffic summary (see ``plans.report``) as running state."""
     entries = report.summary_entries(parse_requests(lines))
-    keys = ["kind", "key", "day_label", "day"]
+    keys = ["kind", "key", "day_label"]
     aggs = [_n(), F.sum("bytes").alias("bytes")]
     return start_running_aggregate(entries, keys, aggs, sink, checkpoint, trigger)
 
@@ -132,8 +132,8 @@ def start_traffic_summary(lines, sink, checkpoint, trigger=None) -> StreamingQue
 def read_traffic_report(spark: SparkSession, sink: str, k: int = 5) -> DataFrame:
     summary = current(
         spark, sink,
-        "kind string, key string, day_label string, day date, n long, bytes long",
-        ["kind", "key", "day_label", "day"],
+        "kind string, key string, day_label string, n long, bytes long",
+        ["kind", "key", "day_label"],
     )
     return report.report_from_summary(summary, k)
 
