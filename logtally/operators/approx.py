@@ -3,13 +3,15 @@
 Distinct counts use Spark's HyperLogLog++ (``approx_count_distinct``),
 whose state is a few kilobytes per group whatever the input size.
 
-The most frequent 404 URLs come from a Misra-Gries heavy-hitter summary:
-each partition keeps at most ``counters`` URL counters, summaries merge
-pairwise (add, then subtract the (counters+1)-th largest count and keep
-what stays positive), and merges run as a tree of bounded fan-in. Every
-estimate undercounts its URL by at most T / (counters + 1), T being the
-number of 404 lines, and memory never exceeds ``counters`` plus one Arrow
-batch per task.
+The most frequent 404 URLs come from Misra-Gries heavy-hitter summaries:
+each partition keeps at most ``counters`` URL counters (after every Arrow
+batch it adds the batch's counts, subtracts the (counters+1)-th largest
+count and keeps what stays positive), so a task never holds more than
+``counters`` plus one batch. The partition summaries are then merged by
+adding counters per URL in an ordinary distributed ``groupBy``. Each
+subtraction removes at least (counters+1) times its amount from the
+total, so every merged estimate undercounts its URL by at most
+T / (counters + 1), T being the number of 404 lines.
 """
 
 from __future__ import annotations
@@ -31,9 +33,6 @@ DISTINCT_RSD = 0.01
 # Counters per heavy-hitter summary; the count error is at most T / 1001.
 HEAVY_HITTER_COUNTERS = 1000
 
-# Partitions merged by one task at each level of the summary merge tree.
-MERGE_FAN_IN = 32
-
 SUMMARY_SCHEMA = "item string, n long"
 
 
@@ -68,14 +67,11 @@ def _reduce(counts: pd.Series, counters: int) -> pd.Series:
     return kept[kept > 0]
 
 
-def _summarize_partition(counters: int, column: str):
+def _summarize_partition(counters: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         summary = pd.Series(dtype="int64")
         for batch in batches:
-            if column == "item":
-                local = batch.groupby("item", sort=False)["n"].sum()
-            else:
-                local = batch[column].value_counts(sort=False)
+            local = batch["_item"].value_counts(sort=False)
             summary = _reduce(summary.add(local, fill_value=0).astype("int64"), counters)
         if len(summary):
             yield pd.DataFrame({"item": summary.index.astype(object), "n": summary.to_numpy()})
@@ -84,17 +80,11 @@ def _summarize_partition(counters: int, column: str):
 
 
 def heavy_hitters(items: DataFrame, column: str, counters: int = HEAVY_HITTER_COUNTERS) -> DataFrame:
-    """A merged Misra-Gries summary of ``column``: ``item, n`` (undercounts)."""
-    summary = items.select(F.col(column).alias("_item")).mapInPandas(
-        _summarize_partition(counters, "_item"), SUMMARY_SCHEMA
+    """Merged Misra-Gries counters of ``column``: ``item, n`` (each n an undercount)."""
+    partition_summaries = items.select(F.col(column).alias("_item")).mapInPandas(
+        _summarize_partition(counters), SUMMARY_SCHEMA
     )
-    parts = summary.rdd.getNumPartitions()
-    while parts > 1:
-        parts = max(1, -(-parts // MERGE_FAN_IN))
-        summary = summary.coalesce(parts).mapInPandas(
-            _summarize_partition(counters, "item"), SUMMARY_SCHEMA
-        )
-    return summary
+    return partition_summaries.groupBy("item").agg(F.sum("n").alias("n"))
 
 
 def approx_top_not_found_urls(

@@ -31,9 +31,14 @@ def parse_requests(lines: DataFrame, value: str = "value", keep_value: bool = Fa
     v = F.col(value)
     # Each step is its own projection so every intermediate is computed
     # once per line: one match, then plain splits of the rewritten text.
+    # The match sits in a one-row generator: the optimizer never pushes a
+    # filter on parsed fields (is_valid, status) below a generator, so
+    # the pattern is matched once per line rather than once in the filter
+    # and again in the projection.
     matched = lines.select(
-        *keep, L.line_host(v).alias("host"), L.fields_of_line(v).alias("_fields"),
-        v.alias("_line"),
+        *keep,
+        L.line_host(v).alias("host"),
+        F.inline(F.array(F.struct(L.fields_of_line(v).alias("_fields"), v.alias("_line")))),
     )
     cut = matched.select(
         *keep, "host", (F.col("_fields") != F.col("_line")).alias("is_valid"),
@@ -62,6 +67,15 @@ def parse_requests(lines: DataFrame, value: str = "value", keep_value: bool = Fa
     )
 
 
+def line_hosts(lines: DataFrame, value: str = "value") -> DataFrame:
+    """Just the host of every line (``host``), for questions that need nothing else.
+
+    Cheaper than ``parse_requests`` when only hosts matter: one short
+    anchored match per line.
+    """
+    return lines.select(L.line_host(F.col(value)).alias("host"))
+
+
 def exclude_lines(lines: DataFrame, marker: str, value: str = "value") -> DataFrame:
     """Drop lines whose text contains ``marker`` (case-sensitive substring).
 

@@ -46,7 +46,7 @@ def distinct_hosts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def requests_per_host(spark: SparkSession, folder: str) -> DataFrame:
-    return traffic.requests_per_host(request_table(spark, folder))
+    return traffic.requests_per_host(requests.line_hosts(tables.log_lines(spark, folder)))
 
 
 def requests_per_host_bucket(spark: SparkSession, folder: str) -> DataFrame:
@@ -164,7 +164,7 @@ def file_registry_upsert(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_distinct_hosts(spark: SparkSession, folder: str) -> DataFrame:
-    return approx.approx_distinct_hosts(request_table(spark, folder))
+    return approx.approx_distinct_hosts(requests.line_hosts(tables.log_lines(spark, folder)))
 
 
 def approx_daily_distinct_hosts(spark: SparkSession, folder: str) -> DataFrame:
