@@ -31,6 +31,10 @@ from logtally.sources.tables import LOG_FILES_SCHEMA
 
 LOADED_SCHEMA = "file_name string, batch_id long"
 
+# Notice files taken per micro-batch unless the caller says otherwise; it
+# bounds the file list a batch passes through the driver.
+DEFAULT_NOTICE_FILES_PER_BATCH = 100
+
 
 def _mkdirs(spark: SparkSession, path: str) -> None:
     jvm = spark.sparkContext._jvm
@@ -75,7 +79,7 @@ def run_incremental_ingest(
     landing_root: str,
     table: str,
     state: str,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int = DEFAULT_NOTICE_FILES_PER_BATCH,
 ) -> None:
     """Load every notice that arrived since the last run, then stop.
 
@@ -86,9 +90,9 @@ def run_incremental_ingest(
     loaded = f"{state}/loaded"
     _mkdirs(spark, loaded)
     _mkdirs(spark, table)
-    notices = spark.readStream.schema(LOG_FILES_SCHEMA)
-    if max_files_per_trigger:
-        notices = notices.option("maxFilesPerTrigger", max_files_per_trigger)
+    notices = spark.readStream.schema(LOG_FILES_SCHEMA).option(
+        "maxFilesPerTrigger", max_files_per_trigger
+    )
     query = (
         notices.parquet(notices_dir)
         .writeStream.foreachBatch(_loader(spark, landing_root, table, loaded))
