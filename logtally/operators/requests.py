@@ -13,8 +13,6 @@ from pyspark.sql import functions as F
 
 from logtally.functions import logline as L
 
-REQUEST_COLUMNS = ["is_valid", "host", "day_label", "day", "url", "status", "bytes"]
-
 # Placeholder host under which malformed lines are counted when they are
 # bucketed together instead of keeping their first token.
 MALFORMED_HOST = "invalid_data"
@@ -41,7 +39,8 @@ def parse_requests(lines: DataFrame, value: str = "value", keep_value: bool = Fa
         F.inline(F.array(F.struct(L.fields_of_line(v).alias("_fields"), v.alias("_line")))),
     )
     cut = matched.select(
-        *keep, "host", (F.col("_fields") != F.col("_line")).alias("is_valid"),
+        *keep, "host",
+        F.coalesce(F.col("_fields") != F.col("_line"), F.lit(False)).alias("is_valid"),
         F.split("_fields", " ", 3).alias("_parts"),
     )
     tail = cut.select(
@@ -91,8 +90,3 @@ def malformed_lines(requests: DataFrame) -> DataFrame:
         .groupBy("host")
         .agg(F.count(F.lit(1)).alias("n"))
     )
-
-
-def with_line_check(lines: DataFrame, value: str = "value") -> DataFrame:
-    """Add ``is_valid`` to a line table without parsing the fields."""
-    return lines.withColumn("is_valid", L.line_is_valid(F.col(value)))

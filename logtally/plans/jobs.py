@@ -153,9 +153,7 @@ def traffic_report_table(spark: SparkSession, folder: str) -> DataFrame:
 def traffic_report_excluding_marker(
     spark: SparkSession, folder: str, marker: str = DEFAULT_MARKER
 ) -> DataFrame:
-    return report.traffic_report_excluding_marker(
-        tables.log_lines(spark, folder), requests.parse_requests, marker
-    )
+    return report.traffic_report_excluding_marker(tables.log_lines(spark, folder), marker)
 
 
 def file_registry_upsert(spark: SparkSession, folder: str) -> DataFrame:

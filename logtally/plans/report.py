@@ -121,16 +121,14 @@ def traffic_report(requests: DataFrame, k: int = 5) -> DataFrame:
     return report_from_summary(traffic_summary(requests), k)
 
 
-def traffic_report_excluding_marker(
-    lines: DataFrame, requests_of, marker: str, k: int = 5
-) -> DataFrame:
+def traffic_report_excluding_marker(lines: DataFrame, marker: str, k: int = 5) -> DataFrame:
     """The report where lines containing ``marker`` are left out of questions 2-4.
 
-    ``lines`` has the raw ``value``; ``requests_of`` parses a line table and
-    keeps its other columns. Questions 1 and 5 still count every line.
+    ``lines`` is a line table with ``value``. Questions 1 and 5 still count
+    every line, so a host whose lines hold the marker still counts as a host.
     """
     flagged = lines.withColumn("_counts_404", ~F.col("value").contains(F.lit(marker)))
-    requests = requests_of(flagged)
+    requests = parse_requests(flagged)
     return report_from_summary(traffic_summary(requests, F.col("_counts_404")), k)
 
 
@@ -148,8 +146,8 @@ BANNER_END = "=================================== End traffic report ===========
 def report_text(report: DataFrame, source: str, elapsed_ms: int) -> DataFrame:
     """The report as human-readable text lines, with banners and elapsed time.
 
-    ``report`` is small (a few rows per question); the lines are built as
-    Spark rows and ordered by an explicit sequence number.
+    ``report`` is small (a few rows per question). Returns ``value`` with
+    ``question, part, position``, which order the lines for reading.
     """
     spark = report.sparkSession
     heading = {

@@ -17,8 +17,14 @@ from pyspark.sql import functions as F
 from logtally.session import path_component
 
 # Above this many file splits the split table is joined with a shuffle
-# instead of being broadcast; each split row is a path and three longs.
-BROADCAST_SPLIT_LIMIT = 200_000
+# instead of being broadcast; each split row is a path and four longs
+# (about 15 MB at the limit).
+BROADCAST_SPLIT_LIMIT = 100_000
+
+SPLIT_MISMATCH = (
+    "the files were split differently on the second read, so line numbers "
+    "cannot be assigned; keep spark.sql.leafNodeDefaultParallelism fixed"
+)
 
 
 def _as_list(paths: str | Sequence[str]) -> list[str]:
@@ -49,6 +55,16 @@ def _relative_name(spark: SparkSession, path_col, root: str | None):
     ).otherwise(path_col)
 
 
+def _pin_split_planning(spark: SparkSession) -> None:
+    # Spark sizes file splits from the cluster's current core count unless
+    # this is set; pinning it makes both reads below plan the same splits
+    # even when executors come and go in between.
+    if spark.conf.get("spark.sql.leafNodeDefaultParallelism", None) is None:
+        spark.conf.set(
+            "spark.sql.leafNodeDefaultParallelism", str(spark.sparkContext.defaultParallelism)
+        )
+
+
 def read_numbered_lines(
     spark: SparkSession,
     paths: str | Sequence[str],
@@ -57,15 +73,20 @@ def read_numbered_lines(
     """Lines with their origin: ``file_name, line_no, value``.
 
     ``line_no`` is the 1-based line number within the file. A text scan
-    reads each file split in order, so a row's number is its position in
-    its split plus the lines of the file's earlier splits. Those offsets
-    come from a small per-split aggregate (one row per split, not per
-    line) that is joined back; it is broadcast only while the split count
-    is below ``BROADCAST_SPLIT_LIMIT``. Gzip files are never split.
+    reads each file split in order within one task, so a row's number is
+    its position in its split plus the lines of the file's earlier splits.
+    A first read counts lines per split (one small row per split, not per
+    line, checkpointed); the second read numbers its rows by joining that
+    table, broadcast while the split count is below
+    ``BROADCAST_SPLIT_LIMIT``. Both reads must plan the same splits:
+    split planning is pinned for the session, and a row whose split or
+    position does not match fails the job rather than get a wrong number.
+    Gzip files are never split.
 
     With ``root`` given, ``file_name`` is the path below that folder
     (``/a/b.gz`` for ``<root>/a/b.gz``); otherwise it is the full path.
     """
+    _pin_split_planning(spark)
     scan = _text_scan(spark, paths).select(
         F.col("_metadata.file_path").alias("_path"),
         F.col("_metadata.file_block_start").alias("_block"),
@@ -82,14 +103,20 @@ def read_numbered_lines(
         "_path",
         "_block",
         "_first_row",
+        "_n",
         F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"),
     ).checkpoint()
     n_splits = splits.count()
     if n_splits <= BROADCAST_SPLIT_LIMIT:
         splits = F.broadcast(splits)
-    numbered = scan.join(splits, ["_path", "_block"])
+    numbered = scan.join(splits, ["_path", "_block"], "left")
+    offset = F.col("_row") - F.col("_first_row")
+    mismatch = F.col("_first_row").isNull() | (offset < 0) | (offset >= F.col("_n"))
+    line_no = F.when(mismatch, F.raise_error(F.lit(SPLIT_MISMATCH)).cast("bigint")).otherwise(
+        offset + F.col("_before") + 1
+    )
     return numbered.select(
         _relative_name(spark, F.col("_path"), root).alias("file_name"),
-        (F.col("_row") - F.col("_first_row") + F.col("_before") + 1).alias("line_no"),
+        line_no.alias("line_no"),
         "value",
     )

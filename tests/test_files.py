@@ -131,3 +131,16 @@ def test_incremental_ingest_loads_each_file_once(spark, landed, workdir):
     got = incremental.read_loaded_requests(spark, table)
     assert got.count() == 50 + 32
     assert got.select("file_name", "line_no").distinct().count() == 82
+
+
+def test_changed_split_planning_fails_instead_of_misnumbering(spark, workdir):
+    lines = [f"row {i} " + "y" * (i % 50) for i in range(8000)]
+    _write(f"{workdir}/plan/one.log", lines)
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        df = read_numbered_lines(spark, f"{workdir}/plan/*")
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "32768")
+        with pytest.raises(Exception, match="split differently"):
+            df.collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
