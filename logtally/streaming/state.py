@@ -9,7 +9,12 @@ so a restart never doubles a change. The current table is the newest row
 of every key in the change log.
 
 State and change log grow with the number of distinct keys, never with
-the number of lines; a hot key is one state row.
+the number of lines; a hot key is one state row. Every ``snapshot_every``
+batches the sink also folds its log into a snapshot
+(``<sink>/_snapshots/upto=<b>/``); readers start from the newest committed
+snapshot and fold in only the batches after it, so reading stays
+proportional to the keys, not to the age of the stream. Old batches are
+left in place for the storage's own retention rules.
 """
 
 from __future__ import annotations
@@ -34,13 +39,48 @@ def _mkdirs(spark: SparkSession, path: str) -> None:
     p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(p)
 
 
-def _write_changes(sink: str):
+SNAPSHOTS = "_snapshots"
+
+# Micro-batches between two snapshots of a change log.
+DEFAULT_SNAPSHOT_EVERY = 50
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def _newest_snapshot(spark: SparkSession, sink: str) -> int | None:
+    """The newest snapshot whose write committed (it has a _SUCCESS marker)."""
+    root, fs = _fs(spark, f"{sink}/{SNAPSHOTS}")
+    if not fs.exists(root):
+        return None
+    upto = []
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if name.startswith("upto=") and fs.exists(
+            spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
+        ):
+            upto.append(int(name[len("upto="):]))
+    return max(upto) if upto else None
+
+
+def _write_changes(sink: str, schema: str, keys: Sequence[str], snapshot_every: int):
     def write(changes: DataFrame, batch_id: int) -> None:
         changes.write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}")
+        if snapshot_every and (batch_id + 1) % snapshot_every == 0:
+            spark = changes.sparkSession
+            folded = current(spark, sink, schema, keys, upto=batch_id)
+            folded.write.mode("overwrite").parquet(f"{sink}/{SNAPSHOTS}/upto={batch_id}")
 
     return write
 
 
+def _ddl(df: DataFrame) -> str:
+    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
+
+
 def start_running_aggregate(
     rows: DataFrame,
     keys: Sequence[str],
@@ -48,6 +88,7 @@ def start_running_aggregate(
     sink: str,
     checkpoint: str,
     trigger: dict | None = None,
+    snapshot_every: int = DEFAULT_SNAPSHOT_EVERY,
 ) -> StreamingQuery:
     """Start a running ``groupBy(keys).agg(aggregates)`` that logs its changes to ``sink``.
 
@@ -58,16 +99,29 @@ def start_running_aggregate(
     grouped = rows.groupBy(*keys).agg(*aggregates)
     return (
         grouped.writeStream.outputMode("update")
-        .foreachBatch(_write_changes(sink))
+        .foreachBatch(_write_changes(sink, _ddl(grouped), keys, snapshot_every))
         .option("checkpointLocation", checkpoint)
         .trigger(**(trigger or {"availableNow": True}))
         .start()
     )
 
 
-def current(spark: SparkSession, sink: str, schema: str, keys: Sequence[str]) -> DataFrame:
-    """The newest row of every key in a change log; ``schema`` excludes ``batch_id``."""
+def current(
+    spark: SparkSession, sink: str, schema: str, keys: Sequence[str], upto: int | None = None
+) -> DataFrame:
+    """The newest row of every key in a change log; ``schema`` excludes ``batch_id``.
+
+    ``upto`` limits the fold to batches up to that id (all by default).
+    """
     log = spark.read.schema(f"{schema}, batch_id long").parquet(sink)
+    snapshot = _newest_snapshot(spark, sink)
+    if snapshot is not None and (upto is None or snapshot <= upto):
+        base = spark.read.schema(schema).parquet(f"{sink}/{SNAPSHOTS}/upto={snapshot}")
+        log = base.withColumn("batch_id", F.lit(snapshot).cast("long")).unionByName(
+            log.filter(F.col("batch_id") > snapshot)
+        )
+    if upto is not None:
+        log = log.filter(F.col("batch_id") <= upto)
     values = [c for c in log.columns if c not in keys and c != "batch_id"]
     if not keys:
         newest = log.agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("_row"))

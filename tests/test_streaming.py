@@ -103,3 +103,25 @@ def test_empty_sink_reads_as_zero(spark, workdir):
     sink = f"{workdir}/sink"
     jobs.start_total_bytes(sources.log_line_stream(spark, feed), sink, f"{workdir}/c").awaitTermination()
     assert jobs.read_total_bytes(spark, sink).collect()[0].total_bytes == 0
+
+
+def test_snapshots_fold_the_change_log(spark, arrivals):
+    from pyspark.sql import functions as F
+
+    from logtally.streaming import state
+
+    df, parts, workdir = arrivals
+    feed, sink, ckpt = f"{workdir}/feed", f"{workdir}/sink", f"{workdir}/ckpt"
+
+    def start():
+        hosts = parse_requests(sources.log_line_stream(spark, feed, 1))
+        return state.start_running_aggregate(
+            hosts, ["host"], [F.count(F.lit(1)).alias("n")], sink, ckpt, snapshot_every=2
+        )
+
+    for p in parts:
+        p.coalesce(1).write.mode("append").parquet(feed)
+        start().awaitTermination()
+    assert state._newest_snapshot(spark, sink) is not None
+    got = state.current(spark, sink, "host string, n long", ["host"])
+    assert bag(got.collect()) == bag(traffic.requests_per_host(parse_requests(df)).collect())
