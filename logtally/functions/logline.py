@@ -34,6 +34,9 @@ METHOD_PATTERN = r"^[A-Z]+\s+"
 # Trailing white space plus a protocol such as HTTP/1.0 or HTTP/2.
 PROTOCOL_PATTERN = r"\s+HTTP/\d(\.\d)?\z"
 
+# The upper-case method word the URL rule drops.
+METHOD_WORD_PATTERN = r"^([A-Z]+)\s"
+
 # How a logged day is written, in English month abbreviations.
 DAY_FORMAT = "dd/MMM/yyyy"
 
@@ -78,6 +81,20 @@ def fields_of_line(value: str | Column = "value") -> Column:
     return F.regexp_replace(_col(value), LINE_PATTERN, FIELDS_LAYOUT)
 
 
+def hour_of_stamp(stamp: Column) -> Column:
+    """The logged hour: the two digits between the stamp's first and second
+    colon as an integer 0-23, null otherwise. The zone is never applied."""
+    parts = F.split(stamp, ":", 3)
+    hour = F.get(parts, 1)
+    ok = (F.size(parts) == 3) & hour.rlike(r"^\d{2}\z")
+    return F.when(ok & (hour.cast("int") <= 23), hour.cast("int"))
+
+
+def method_of_request(request: Column) -> Column:
+    """The leading upper-case method word that ``url_of_request`` drops; '' if none."""
+    return F.regexp_extract(request, METHOD_WORD_PATTERN, 1)
+
+
 def bytes_of_token(token: Column) -> Column:
     """The byte count when the token is an integer, else null."""
     return token.try_cast("bigint")

@@ -9,6 +9,8 @@ WITH matched AS (
     FROM log_lines
 )
 SELECT file_name, line_no, value, is_valid, host,
+       CASE WHEN is_valid THEN g.stamp END AS stamp,
+       CASE WHEN is_valid THEN g.request END AS request,
        CASE WHEN is_valid THEN split_part(g.stamp, ':', 1) END AS day_label,
        CASE WHEN is_valid THEN CAST(try_strptime(split_part(g.stamp, ':', 1), '%d/%b/%Y') AS DATE) END AS day,
        CASE WHEN is_valid THEN trim(regexp_replace(regexp_replace(g.request, '^[A-Z]+[ \t\r\n\v\f]+', ''),

@@ -18,12 +18,16 @@ from logtally.functions import logline as L
 MALFORMED_HOST = "invalid_data"
 
 
-def parse_requests(lines: DataFrame, value: str = "value", keep_value: bool = False) -> DataFrame:
+def parse_requests(
+    lines: DataFrame, value: str = "value", keep_value: bool = False, details: bool = False
+) -> DataFrame:
     """Add the request fields to a table of log lines.
 
     Every input column is kept (``file_name`` and ``line_no`` travel along),
     ``value`` only with ``keep_value``, and the request columns are
     appended: ``is_valid, host, day_label, day, url, status, bytes``.
+    With ``details``, ``hour`` (logged hour 0-23) and ``method`` (the
+    upper-case word dropped from the URL, '' if none) follow.
     """
     keep = [c for c in lines.columns if c != value or keep_value]
     v = F.col(value)
@@ -50,19 +54,27 @@ def parse_requests(lines: DataFrame, value: str = "value", keep_value: bool = Fa
     )
     fields = tail.select(
         *keep, "host", "is_valid", "_status", "_bytes",
-        L.day_label_of_stamp(F.get("_stamp_request", 0)).alias("_label"),
+        F.get("_stamp_request", 0).alias("_stamp"),
         F.get("_stamp_request", 1).alias("_request"),
     )
     valid = F.col("is_valid")
+    label = L.day_label_of_stamp(F.col("_stamp"))
+    extra = []
+    if details:
+        extra = [
+            F.when(valid, L.hour_of_stamp(F.col("_stamp"))).alias("hour"),
+            F.when(valid, L.method_of_request(F.col("_request"))).alias("method"),
+        ]
     return fields.select(
         *keep,
         "is_valid",
         "host",
-        F.when(valid, F.col("_label")).alias("day_label"),
-        F.when(valid, L.day_of_label(F.col("_label"))).alias("day"),
+        F.when(valid, label).alias("day_label"),
+        F.when(valid, L.day_of_label(label)).alias("day"),
         F.when(valid, L.url_of_request(F.col("_request"))).alias("url"),
         F.when(valid, F.col("_status").cast("int")).alias("status"),
         F.when(valid, L.bytes_of_token(F.col("_bytes"))).alias("bytes"),
+        *extra,
     )
 
 

@@ -261,6 +261,26 @@ def unparsable_days(requests: DataFrame) -> DataFrame:
     return with_day(per_label).filter(F.col("day").isNull()).drop("day")
 
 
+def requests_by_hour(details: DataFrame) -> DataFrame:
+    """``hour, n_requests, n_not_found, total_bytes`` per logged hour of day.
+
+    ``details`` is a request table parsed with ``details=True``; lines whose
+    stamp has no readable hour count under a null hour.
+    """
+    return valid(details).groupBy("hour").agg(
+        F.count(F.lit(1)).alias("n_requests"),
+        _count_if(F.col("status") == NOT_FOUND, "n_not_found"),
+        _bytes_sum(),
+    )
+
+
+def requests_by_method(details: DataFrame) -> DataFrame:
+    """``method, n, n_not_found`` per request method ('' when a request has none)."""
+    return valid(details).groupBy("method").agg(
+        _n(), _count_if(F.col("status") == NOT_FOUND, "n_not_found")
+    )
+
+
 # Deliveries ----------------------------------------------------------------
 
 

@@ -137,6 +137,19 @@ def unparsable_days(spark: SparkSession, folder: str) -> DataFrame:
     return traffic.unparsable_days(request_table(spark, folder))
 
 
+def request_details(spark: SparkSession, folder: str) -> DataFrame:
+    """The request table with the logged hour and the method added."""
+    return requests.parse_requests(tables.log_lines(spark, folder), details=True)
+
+
+def requests_by_hour(spark: SparkSession, folder: str) -> DataFrame:
+    return traffic.requests_by_hour(request_details(spark, folder))
+
+
+def requests_by_method(spark: SparkSession, folder: str) -> DataFrame:
+    return traffic.requests_by_method(request_details(spark, folder))
+
+
 def file_line_counts(spark: SparkSession, folder: str) -> DataFrame:
     return traffic.file_line_counts(request_table(spark, folder))
 

@@ -93,3 +93,20 @@ def test_no_python_in_plan(spark):
     df = spark.createDataFrame([("f", 1, "x")], "file_name string, line_no long, value string")
     plan = parse_requests(df)._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "ArrowEval" not in plan
+
+
+def test_hour_and_method_details(spark):
+    # Made-up lines: a normal stamp, an hour out of range, a stamp without a time, no method.
+    values = [
+        'h - - [01/Jul/2025:07:00:01 -0400] "GET /a HTTP/1.0" 200 1',
+        'h - - [01/Jul/2025:24:00:01 -0400] "PUT /a HTTP/1.0" 200 1',
+        'h - - [01/Jul/2025] "get /a HTTP/1.0" 200 1',
+        'h - - [01/Jul/2025:7:00:01 -0400] "/a" 404 -',
+        "junk",
+    ]
+    df = spark.createDataFrame([("f", i, v) for i, v in enumerate(values)],
+                               "file_name string, line_no long, value string")
+    rows = parse_requests(df, details=True).orderBy("line_no").collect()
+    assert [(r.hour, r.method) for r in rows] == [
+        (7, "GET"), (None, "PUT"), (None, ""), (None, ""), (None, None)
+    ]
