@@ -59,20 +59,22 @@ def approx_distinct_words(lines: DataFrame, value: str = "value") -> DataFrame:
     )
 
 
-def _reduce(counts: pd.Series, counters: int) -> pd.Series:
-    if len(counts) <= counters:
-        return counts
-    cut = counts.nlargest(counters + 1).iloc[-1]
-    kept = counts - cut
-    return kept[kept > 0]
+def _summarize_partition(counters: int):
+    """The per-partition summary step, self-contained so that it ships to
+    Python workers by value (workers need pandas, not this package)."""
 
+    def reduce(counts: pd.Series) -> pd.Series:
+        if len(counts) <= counters:
+            return counts
+        cut = counts.nlargest(counters + 1).iloc[-1]
+        kept = counts - cut
+        return kept[kept > 0]
 
-def _summarize_partition(counters: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         summary = pd.Series(dtype="int64")
         for batch in batches:
             local = batch["_item"].value_counts(sort=False)
-            summary = _reduce(summary.add(local, fill_value=0).astype("int64"), counters)
+            summary = reduce(summary.add(local, fill_value=0).astype("int64"))
         if len(summary):
             yield pd.DataFrame({"item": summary.index.astype(object), "n": summary.to_numpy()})
 
