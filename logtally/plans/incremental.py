@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logtally.plans.ingest import REQUEST_COLUMNS, STORED_SCHEMA, stored_rows
-from logtally.session import qualified_path
+from logtally.session import make_dirs, qualified_path
 from logtally.sources.files import read_numbered_lines
 from logtally.sources.tables import LOG_FILES_SCHEMA
 
@@ -36,11 +36,6 @@ LOADED_SCHEMA = "file_name string, batch_id long"
 DEFAULT_NOTICE_FILES_PER_BATCH = 100
 
 
-def _mkdirs(spark: SparkSession, path: str) -> None:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(p)
-
 
 def _loader(spark: SparkSession, landing_root: str, table: str, loaded: str):
     root = qualified_path(spark, landing_root).rstrip("/")
@@ -86,10 +81,12 @@ def run_incremental_ingest(
     ``notices_dir`` holds notice Parquet files, ``landing_root`` the landed
     log files (a notice's ``file_name`` is its path below that folder),
     ``table`` the request table and ``state`` the job's own progress.
+    A notice for a file that is not there fails the run; the next run
+    retries the same batch once the file has landed.
     """
     loaded = f"{state}/loaded"
-    _mkdirs(spark, loaded)
-    _mkdirs(spark, table)
+    make_dirs(spark, loaded)
+    make_dirs(spark, table)
     notices = spark.readStream.schema(LOG_FILES_SCHEMA).option(
         "maxFilesPerTrigger", max_files_per_trigger
     )

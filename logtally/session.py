@@ -49,3 +49,10 @@ def path_component(spark: SparkSession, path: str) -> str:
     """The path part of a fully qualified path, without scheme or authority."""
     jvm = spark.sparkContext._jvm
     return jvm.java.net.URI(qualified_path(spark, path)).getPath()
+
+
+def make_dirs(spark: SparkSession, path: str) -> None:
+    """Create a folder (and its parents) on whatever file system holds it."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(hadoop_path)

@@ -25,6 +25,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from logtally.session import make_dirs
+
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -33,12 +35,6 @@ def use_rocksdb_state(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
 
 
-def _mkdirs(spark: SparkSession, path: str) -> None:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(p)
-
-
 SNAPSHOTS = "_snapshots"
 
 # Micro-batches between two snapshots of a change log.
@@ -51,19 +47,23 @@ def _fs(spark: SparkSession, path: str):
     return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
-def _newest_snapshot(spark: SparkSession, sink: str) -> int | None:
-    """The newest snapshot whose write committed (it has a _SUCCESS marker)."""
+def _newest_snapshot(spark: SparkSession, sink: str, upto: int | None = None) -> int | None:
+    """The newest snapshot (up to batch ``upto``) whose write committed.
+
+    A committed snapshot folder holds Spark's _SUCCESS marker.
+    """
     root, fs = _fs(spark, f"{sink}/{SNAPSHOTS}")
     if not fs.exists(root):
         return None
-    upto = []
+    found = []
     for status in fs.listStatus(root):
         name = status.getPath().getName()
         if name.startswith("upto=") and fs.exists(
             spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
         ):
-            upto.append(int(name[len("upto="):]))
-    return max(upto) if upto else None
+            found.append(int(name[len("upto="):]))
+    found = [b for b in found if upto is None or b <= upto]
+    return max(found) if found else None
 
 
 def _write_changes(sink: str, schema: str, keys: Sequence[str], snapshot_every: int):
@@ -95,7 +95,7 @@ def start_running_aggregate(
     ``trigger`` is passed to ``DataStreamWriter.trigger`` (default: process
     what is available, then stop).
     """
-    _mkdirs(rows.sparkSession, sink)
+    make_dirs(rows.sparkSession, sink)
     grouped = rows.groupBy(*keys).agg(*aggregates)
     return (
         grouped.writeStream.outputMode("update")
@@ -114,8 +114,8 @@ def current(
     ``upto`` limits the fold to batches up to that id (all by default).
     """
     log = spark.read.schema(f"{schema}, batch_id long").parquet(sink)
-    snapshot = _newest_snapshot(spark, sink)
-    if snapshot is not None and (upto is None or snapshot <= upto):
+    snapshot = _newest_snapshot(spark, sink, upto)
+    if snapshot is not None:
         base = spark.read.schema(schema).parquet(f"{sink}/{SNAPSHOTS}/upto={snapshot}")
         log = base.withColumn("batch_id", F.lit(snapshot).cast("long")).unionByName(
             log.filter(F.col("batch_id") > snapshot)
