@@ -144,3 +144,17 @@ def test_changed_split_planning_fails_instead_of_misnumbering(spark, workdir):
             df.collect()
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+
+
+def test_invalid_utf8_and_next_line_characters(spark, workdir):
+    os.makedirs(f"{workdir}/bytes")
+    # Made-up lines: a lone 0xE9 byte (not valid UTF-8) and a U+0085 inside URLs.
+    with open(f"{workdir}/bytes/a.log", "wb") as fh:
+        fh.write(b'h - - [01/Jul/2025:00:00:01 -0400] "GET /caf\xe9 HTTP/1.0" 404 -\n'
+                 b'h - - [01/Jul/2025:00:00:01 -0400] "GET /x\xc2\x85y HTTP/1.0" 200 5\n')
+    from logtally.operators.requests import parse_requests
+
+    rows = parse_requests(read_numbered_lines(spark, f"{workdir}/bytes/*", workdir)).collect()
+    assert [(r.line_no, r.is_valid, r.url) for r in sorted(rows, key=lambda r: r.line_no)] == [
+        (1, True, "/caf�"), (2, True, "/x\u0085y")
+    ]
