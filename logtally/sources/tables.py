@@ -10,8 +10,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from logtally.session import checkpoint_root
-
 LOG_LINES_SCHEMA = "file_name string, line_no bigint, value string"
 TEXT_LINES_SCHEMA = "file_name string, line_no bigint, value string"
 LOG_FILES_SCHEMA = (
@@ -25,18 +23,16 @@ def spread(df: DataFrame, key: list[str]) -> DataFrame:
 
     Parsing and tokenising cost CPU per row, so a table stored as one
     unsplittable file or row group would otherwise run in a single task.
-    Such a table is hash-partitioned on its row key and checkpointed: the
-    checkpoint keeps the optimizer from pushing filters on parsed fields
-    back below the exchange, which would parse in the single scan task
-    again. A large table already arrives in many splits and is returned
+    Such a table is hash-partitioned on its row key (no sort, unlike a
+    round-robin exchange). Parsing stays above the exchange: filters on
+    parsed fields cannot move below the generator that matches each line.
+    A large table already arrives in many splits and is returned
     unchanged, so only small inputs pay for the exchange.
     """
-    spark = df.sparkSession
-    cores = spark.sparkContext.defaultParallelism
+    cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= cores:
         return df
-    checkpoint_root(spark)
-    return df.repartition(cores, *key).checkpoint()
+    return df.repartition(cores, *key)
 
 
 def table_path(folder: str, name: str) -> str:
