@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from logtally.operators.ranking import top_k, with_position
 from logtally.operators.requests import parse_requests
 from logtally.operators.traffic import NOT_FOUND
+from logtally.session import save_checkpoint
 from logtally.sources.files import read_lines
 
 REPORT_SCHEMA = "question int, metric string, position bigint, item string, value bigint"
@@ -73,7 +74,7 @@ def traffic_summary(requests: DataFrame, count_not_found: Column | None = None)
     The five answers read it in separate branches of one plan; saving it
     first means the input is scanned and parsed once, not once per branch.
     """
-    return summarize(summary_entries(requests, count_not_found)).checkpoint()
+    return save_checkpoint(summarize(summary_entries(requests, count_not_found)))
 
 
 def _scalar(question: int, metric: str, value: Column, rows: DataFrame) -> DataFrame:
@@ -196,7 +197,7 @@ def write_text_report(
     task, which is fine: a report has a handful of lines per question.
     """
     started = time.monotonic()
-    report = traffic_report(requests, k).checkpoint()
+    report = save_checkpoint(traffic_report(requests, k))
     elapsed_ms = int((time.monotonic() - started) * 1000)
     text = report_text(report, source, elapsed_ms)
     ordered = text.orderBy("question", "part", "position").select("value")

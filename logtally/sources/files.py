@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from logtally.session import path_component
+from logtally.session import path_component, save_checkpoint
 
 # Above this many file splits the split table is joined with a shuffle
 # instead of being broadcast; each split row is a path and four longs
@@ -99,13 +99,15 @@ def read_numbered_lines(
     earlier = Window.partitionBy("_path").orderBy("_block").rowsBetween(
         Window.unboundedPreceding, -1
     )
-    splits = splits.select(
-        "_path",
-        "_block",
-        "_first_row",
-        "_n",
-        F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"),
-    ).checkpoint()
+    splits = save_checkpoint(
+        splits.select(
+            "_path",
+            "_block",
+            "_first_row",
+            "_n",
+            F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"),
+        )
+    )
     n_splits = splits.count()
     if n_splits <= BROADCAST_SPLIT_LIMIT:
         splits = F.broadcast(splits)
