@@ -122,6 +122,14 @@ def daily_distinct_hosts(requests: DataFrame) -> DataFrame:
     )
 
 
+def requests_per_host_by_day(requests: DataFrame) -> DataFrame:
+    """``host, day_label, day, n_requests, total_bytes`` per host and logged day."""
+    per_host_day = valid(requests).groupBy("host", "day_label").agg(
+        F.count(F.lit(1)).alias("n_requests"), _bytes_sum()
+    )
+    return with_day(per_host_day)
+
+
 def first_seen_hosts_by_day(requests: DataFrame) -> DataFrame:
     """``day, n_new_hosts``: hosts counted on the earliest real day they appear."""
     host_days = with_day(valid(requests).groupBy("host", "day_label").agg(_n()))
@@ -241,6 +249,12 @@ def requests_by_status(requests: DataFrame) -> DataFrame:
     return valid(requests).groupBy("status").agg(_n(), _bytes_sum())
 
 
+def bytes_by_status_class(requests: DataFrame) -> DataFrame:
+    """``status_class, n, total_bytes`` per status class ('2xx', '3xx', '4xx', ...)."""
+    status_class = F.concat((F.col("status") / 100).cast("int").cast("string"), F.lit("xx"))
+    return valid(requests).groupBy(status_class.alias("status_class")).agg(_n(), _bytes_sum())
+
+
 def status_by_day(requests: DataFrame) -> DataFrame:
     """``day_label, day, status, n`` per logged day and status."""
     return with_day(valid(requests).groupBy("day_label", "status").agg(_n()))

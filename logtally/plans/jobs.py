@@ -117,6 +117,14 @@ def daily_distinct_hosts(spark: SparkSession, folder: str) -> DataFrame:
     return traffic.daily_distinct_hosts(request_table(spark, folder))
 
 
+def requests_per_host_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    return traffic.requests_per_host_by_day(request_table(spark, folder))
+
+
+def bytes_by_status_class(spark: SparkSession, folder: str) -> DataFrame:
+    return traffic.bytes_by_status_class(request_table(spark, folder))
+
+
 def first_seen_hosts_by_day(spark: SparkSession, folder: str) -> DataFrame:
     return traffic.first_seen_hosts_by_day(request_table(spark, folder))
 
