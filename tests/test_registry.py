@@ -49,3 +49,17 @@ def test_batches_and_order_do_not_matter(spark):
             batch = spark.createDataFrame(shuffled[i:i + 2], SCHEMA)
             registry = merge_notices(registry, batch)
         assert _rows(registry) == whole
+
+
+def test_stored_registry_upserts_batches_once(spark, workdir):
+    from logtally.plans import file_registry
+
+    registry = f"{workdir}/registry"
+    assert file_registry.read_registry(spark, registry).count() == 0
+    batches = [NOTICES[:3], NOTICES[3:5], NOTICES[5:]]
+    for batch_id, rows in enumerate(batches):
+        assert file_registry.upsert_batch(spark, spark.createDataFrame(rows, SCHEMA), registry, batch_id)
+    # A retried batch changes nothing.
+    assert not file_registry.upsert_batch(spark, spark.createDataFrame(batches[1], SCHEMA), registry, 1)
+    whole = _rows(merge_notices(None, spark.createDataFrame(NOTICES, SCHEMA)))
+    assert _rows(file_registry.read_registry(spark, registry)) == whole
