@@ -125,3 +125,29 @@ def test_snapshots_fold_the_change_log(spark, arrivals):
     assert state._newest_snapshot(spark, sink) is not None
     got = state.current(spark, sink, "host string, n long", ["host"])
     assert bag(got.collect()) == bag(traffic.requests_per_host(parse_requests(df)).collect())
+
+
+def test_batch_replayed_after_a_crash_counts_once(spark, arrivals):
+    import os
+
+    df, parts, workdir = arrivals
+    feed, ckpt = f"{workdir}/feed", f"{workdir}/ckpt"
+    sink, table = f"{workdir}/sink", f"{workdir}/table"
+    for p in parts:
+        p.coalesce(1).write.mode("append").parquet(feed)
+    jobs.start_requests_per_host(sources.log_line_stream(spark, feed, 1), sink, ckpt).awaitTermination()
+    jobs.start_request_ingest(sources.log_line_stream(spark, feed, 1), table, f"{ckpt}-i").awaitTermination()
+    # Forget the last commit, as if each job died after writing its output but before committing.
+    for folder in (ckpt, f"{ckpt}-i"):
+        commits = f"{folder}/commits"
+        last = max(int(n) for n in os.listdir(commits) if n.isdigit())
+        os.remove(f"{commits}/{last}")
+        if os.path.exists(f"{commits}/.{last}.crc"):
+            os.remove(f"{commits}/.{last}.crc")
+    jobs.start_requests_per_host(sources.log_line_stream(spark, feed, 1), sink, ckpt).awaitTermination()
+    jobs.start_request_ingest(sources.log_line_stream(spark, feed, 1), table, f"{ckpt}-i").awaitTermination()
+    req = parse_requests(df)
+    assert bag(jobs.read_requests_per_host(spark, sink).collect()) == bag(
+        traffic.requests_per_host(req).collect()
+    )
+    assert jobs.read_ingested(spark, table).count() == df.count()
