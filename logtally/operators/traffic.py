@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logtally.functions.logline import day_of_label
-from logtally.operators.ranking import top_k, top_k_per_group, with_position
+from logtally.operators.ranking import number_rows, top_k, top_k_per_group
 from logtally.operators.requests import MALFORMED_HOST
 
 NOT_FOUND = 404
@@ -169,7 +169,7 @@ def not_found_top_urls(requests: DataFrame, k: int = 5) -> DataFrame:
 def not_found_by_day(requests: DataFrame) -> DataFrame:
     """``position, day_label, day, n`` with days ordered by their text."""
     per_day = with_day(with_status(requests).groupBy("day_label").agg(_n()))
-    return with_position(per_day, [F.asc("day_label")]).select(
+    return number_rows(per_day, [F.asc("day_label")]).select(
         "position", "day_label", "day", "n"
     )
 
@@ -177,7 +177,7 @@ def not_found_by_day(requests: DataFrame) -> DataFrame:
 def not_found_by_day_calendar(requests: DataFrame) -> DataFrame:
     """``position, day_label, day, n`` in calendar order, unreal days last."""
     per_day = with_day(with_status(requests).groupBy("day_label").agg(_n()))
-    return with_position(per_day, [F.asc_nulls_last("day"), F.asc("day_label")]).select(
+    return number_rows(per_day, [F.asc_nulls_last("day"), F.asc("day_label")]).select(
         "position", "day_label", "day", "n"
     )
 

@@ -21,7 +21,7 @@ import time
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logtally.operators.ranking import top_k, with_position
+from logtally.operators.ranking import number_rows, top_k
 from logtally.operators.requests import parse_requests
 from logtally.operators.traffic import NOT_FOUND
 from logtally.session import save_checkpoint
@@ -106,7 +106,7 @@ def report_from_summary(summary: DataFrame, k: int = 5) -> DataFrame:
     per_day = not_found.groupBy(F.col("day_label").alias("item")).agg(
         F.sum("n").alias("value")
     )
-    q4 = with_position(per_day, [F.asc("item")]).select(
+    q4 = number_rows(per_day, [F.asc("item")]).select(
         F.lit(4).alias("question"),
         F.lit("not_found_by_day").alias("metric"),
         "position",

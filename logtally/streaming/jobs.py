@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from logtally.operators import traffic, words
-from logtally.operators.ranking import top_k, with_position
+from logtally.operators.ranking import number_rows, top_k
 from logtally.operators.requests import parse_requests
 from logtally.plans import ingest, report
 from logtally.streaming.state import current, start_running_aggregate
@@ -61,7 +61,7 @@ def start_not_found_by_day(lines, sink, checkpoint, trigger=None) -> StreamingQu
 
 def read_not_found_by_day(spark: SparkSession, sink: str) -> DataFrame:
     per_day = current(spark, sink, "day_label string, day date, n long", ["day_label", "day"])
-    return with_position(per_day, [F.asc("day_label")]).select("position", "day_label", "day", "n")
+    return number_rows(per_day, [F.asc("day_label")]).select("position", "day_label", "day", "n")
 
 
 def start_not_found_by_url(lines, sink, checkpoint, trigger=None) -> StreamingQuery:

@@ -64,3 +64,15 @@ def test_ties_settled_by_url_descending(spark):
                                "file_name string, line_no long, value string")
     top = traffic.not_found_top_urls(parse_requests(df), k=2).collect()
     assert [(r.position, r.url, r.n) for r in top] == [(1, "/c", 2), (2, "/b", 2)]
+
+
+def test_numbering_many_rows_across_partitions(spark):
+    from logtally.operators.ranking import number_rows
+
+    df = spark.range(0, 5000, numPartitions=7).select(
+        (F.col("id") * 7919 % 5000).cast("string").alias("label")
+    )
+    got = number_rows(df, [F.asc("label")]).collect()
+    want = sorted(r.label for r in df.collect())
+    assert [r.position for r in sorted(got, key=lambda r: r.position)] == list(range(1, 5001))
+    assert [r.label for r in sorted(got, key=lambda r: r.position)] == want
