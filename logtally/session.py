@@ -62,3 +62,14 @@ def make_dirs(spark: SparkSession, path: str) -> None:
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(hadoop_path)
+
+
+_BYTE_UNITS = {"": 1, "b": 1, "k": 1 << 10, "kb": 1 << 10, "m": 1 << 20, "mb": 1 << 20,
+               "g": 1 << 30, "gb": 1 << 30, "t": 1 << 40, "tb": 1 << 40}
+
+
+def bytes_setting(spark: SparkSession, key: str) -> int:
+    """A size setting such as ``128m`` or ``134217728b``, in bytes."""
+    text = spark.conf.get(key).strip().lower()
+    digits = text.rstrip("bkmgt")
+    return int(digits) * _BYTE_UNITS[text[len(digits):]]

@@ -5,6 +5,15 @@ Spark's text source picks the codec from the file name, so plain and
 before the LF is part of the line end and is removed, while a CR anywhere
 else stays in the line. A path or glob that matches nothing raises
 ``PATH_NOT_FOUND``.
+
+Plain and bzip2 files are split across tasks by size. A compressed file
+that cannot be split (gzip and the like) is read by one task, so when one
+is larger than a split (``spark.sql.files.maxPartitionBytes``) its lines
+are spread over many tasks by a hash exchange right after reading, and
+the parsing that follows is shared out instead of piling onto that task.
+The files are told apart by their metadata, which prunes the scans, so
+every file is still read once and small files never go through the
+exchange.
 """
 
 from __future__ import annotations
@@ -14,7 +23,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from logtally.session import path_component, save_checkpoint
+from logtally.session import bytes_setting, path_component, save_checkpoint
 
 # Above this many file splits the split table is joined with a shuffle
 # instead of being broadcast; each split row is a path and four longs
@@ -39,9 +48,35 @@ def _without_final_cr(value: str = "value"):
     return F.regexp_replace(F.col(value), "\r\\z", "")
 
 
+# Extensions of codecs Hadoop cannot split (bzip2 can be split).
+UNSPLITTABLE_SUFFIXES = (".gz", ".deflate", ".lz4", ".snappy", ".zst")
+
+
+def _large_unsplittable(spark: SparkSession):
+    name = F.col("_metadata.file_name")
+    unsplittable = name.endswith(UNSPLITTABLE_SUFFIXES[0])
+    for suffix in UNSPLITTABLE_SUFFIXES[1:]:
+        unsplittable = unsplittable | name.endswith(suffix)
+    limit = bytes_setting(spark, "spark.sql.files.maxPartitionBytes")
+    return unsplittable & (F.col("_metadata.file_size") > limit)
+
+
+def _spread(rows: DataFrame, key: list[str]) -> DataFrame:
+    parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(parts, *key)
+
+
 def read_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     """One row per line of every matched file, repeats kept: ``value``."""
-    return _text_scan(spark, paths).select(_without_final_cr().alias("value"))
+    scan = _text_scan(spark, paths)
+    large = _large_unsplittable(spark)
+    small_files = scan.filter(~large).select(_without_final_cr().alias("value"))
+    large_files = scan.filter(large).select(
+        F.col("_metadata.file_path").alias("_path"),
+        F.monotonically_increasing_id().alias("_row"),
+        _without_final_cr().alias("value"),
+    )
+    return small_files.unionByName(_spread(large_files, ["_path", "_row"]).select("value"))
 
 
 def _relative_name(spark: SparkSession, path_col, root: str | None):
@@ -65,29 +100,9 @@ def _pin_split_planning(spark: SparkSession) -> None:
         )
 
 
-def read_numbered_lines(
-    spark: SparkSession,
-    paths: str | Sequence[str],
-    root: str | None = None,
-) -> DataFrame:
-    """Lines with their origin: ``file_name, line_no, value``.
-
-    ``line_no`` is the 1-based line number within the file. A text scan
-    reads each file split in order within one task, so a row's number is
-    its position in its split plus the lines of the file's earlier splits.
-    A first read counts lines per split (one small row per split, not per
-    line, checkpointed); the second read numbers its rows by joining that
-    table, broadcast while the split count is below
-    ``BROADCAST_SPLIT_LIMIT``. Both reads must plan the same splits:
-    split planning is pinned for the session, and a row whose split or
-    position does not match fails the job rather than get a wrong number.
-    Gzip files are never split.
-
-    With ``root`` given, ``file_name`` is the path below that folder
-    (``/a/b.gz`` for ``<root>/a/b.gz``); otherwise it is the full path.
-    """
-    _pin_split_planning(spark)
-    scan = _text_scan(spark, paths).select(
+def _number(spark: SparkSession, text: DataFrame, root: str | None) -> DataFrame | None:
+    """Numbered lines of the files ``text`` reads; None when it reads none."""
+    scan = text.select(
         F.col("_metadata.file_path").alias("_path"),
         F.col("_metadata.file_block_start").alias("_block"),
         F.monotonically_increasing_id().alias("_row"),
@@ -109,6 +124,8 @@ def read_numbered_lines(
         )
     )
     n_splits = splits.count()
+    if n_splits == 0:
+        return None
     if n_splits <= BROADCAST_SPLIT_LIMIT:
         splits = F.broadcast(splits)
     numbered = scan.join(splits, ["_path", "_block"], "left")
@@ -122,3 +139,39 @@ def read_numbered_lines(
         line_no.alias("line_no"),
         "value",
     )
+
+
+def read_numbered_lines(
+    spark: SparkSession,
+    paths: str | Sequence[str],
+    root: str | None = None,
+) -> DataFrame:
+    """Lines with their origin: ``file_name, line_no, value``.
+
+    ``line_no`` is the 1-based line number within the file. A text scan
+    reads each file split in order within one task, so a row's number is
+    its position in its split plus the lines of the file's earlier splits.
+    A first read counts lines per split (one small row per split, not per
+    line, checkpointed); the second read numbers its rows by joining that
+    table, broadcast while the split count is below
+    ``BROADCAST_SPLIT_LIMIT``. Both reads must plan the same splits:
+    split planning is pinned for the session, and a row whose split or
+    position does not match fails the job rather than get a wrong number.
+    Gzip files are never split.
+
+    With ``root`` given, ``file_name`` is the path below that folder
+    (``/a/b.gz`` for ``<root>/a/b.gz``); otherwise it is the full path.
+    """
+    _pin_split_planning(spark)
+    text = _text_scan(spark, paths)
+    large = _large_unsplittable(spark)
+    small_files = _number(spark, text.filter(~large), root)
+    large_files = _number(spark, text.filter(large), root)
+    if large_files is None:
+        return small_files if small_files is not None else _number_empty(spark)
+    large_files = _spread(large_files, ["file_name", "line_no"])
+    return large_files if small_files is None else small_files.unionByName(large_files)
+
+
+def _number_empty(spark: SparkSession) -> DataFrame:
+    return spark.createDataFrame([], "file_name string, line_no bigint, value string")

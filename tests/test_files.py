@@ -158,3 +158,27 @@ def test_invalid_utf8_and_next_line_characters(spark, workdir):
     assert [(r.line_no, r.is_valid, r.url) for r in sorted(rows, key=lambda r: r.line_no)] == [
         (1, True, "/caf�"), (2, True, "/x\u0085y")
     ]
+
+
+def test_large_gzip_lines_are_spread_and_numbered(spark, workdir):
+    # A made-up gzip file larger than one split, next to a small plain file.
+    lines = [f"big {i} " + "z" * (i % 40) for i in range(30000)]
+    _write(f"{workdir}/mixed/big.log.gz", lines)
+    _write(f"{workdir}/mixed/small.log", ["s1", "s2"])
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "32k")
+    try:
+        numbered = read_numbered_lines(spark, f"{workdir}/mixed/*", root=workdir)
+        from pyspark.sql import functions as F
+
+        per_task = (numbered.filter(F.col("file_name") == "/mixed/big.log.gz")
+                    .groupBy(F.spark_partition_id()).count().collect())
+        got = {(r.file_name, r.line_no): r.value for r in numbered.collect()}
+        plain = sorted(r.value for r in read_lines(spark, f"{workdir}/mixed/*").collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    assert len(per_task) > 1
+    want = {("/mixed/big.log.gz", i + 1): v for i, v in enumerate(lines)}
+    want.update({("/mixed/small.log", 1): "s1", ("/mixed/small.log", 2): "s2"})
+    assert got == want
+    assert plain == sorted(lines + ["s1", "s2"])
