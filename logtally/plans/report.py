@@ -135,7 +135,7 @@ def traffic_report_excluding_marker(lines: DataFrame, marker: str, k: int = 5) -
 
 def write_report(report: DataFrame, path: str, fmt: str = "parquet") -> None:
     """Save the report, replacing the last run's output at ``path``."""
-    report.coalesce(1).write.mode("overwrite").format(fmt).save(path)
+    report.write.mode("overwrite").format(fmt).save(path)
 
 
 # Text report ---------------------------------------------------------------
@@ -193,8 +193,9 @@ def write_text_report(
 ) -> DataFrame:
     """Compute the report, then write it as one UTF-8 text file in ``path``.
 
-    Returns the report table. The text is sorted into reading order in one
-    task, which is fine: a report has a handful of lines per question.
+    Returns the report table. The lines are sorted across partitions into
+    reading order; only the final single file is written by one task, as a
+    human-readable report is one file.
     """
     started = time.monotonic()
     report = save_checkpoint(traffic_report(requests, k))
