@@ -37,6 +37,13 @@ DEFAULT_NOTICE_FILES_PER_BATCH = 100
 
 
 
+def _literal(path: str) -> str:
+    """A path the file reader takes as is, not as a glob pattern."""
+    for ch in "\\*?[]{}":
+        path = path.replace(ch, "\\" + ch)
+    return path
+
+
 def _loader(spark: SparkSession, landing_root: str, table: str, loaded: str):
     root = qualified_path(spark, landing_root).rstrip("/")
 
@@ -51,7 +58,8 @@ def _loader(spark: SparkSession, landing_root: str, table: str, loaded: str):
         )
         names = sorted(r.file_name for r in new_files.collect())
         if names:
-            lines = read_numbered_lines(spark, [root + name for name in names], landing_root)
+            paths = [root + _literal(name) for name in names]
+            lines = read_numbered_lines(spark, paths, landing_root)
             (
                 stored_rows(lines)
                 .write.mode("overwrite")

@@ -79,15 +79,22 @@ def read_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     return small_files.unionByName(_spread(large_files, ["_path", "_row"]).select("value"))
 
 
+def _decoded_path(path_col):
+    # Spark reports file paths URL-encoded (a space as %20). Decode them, but
+    # keep a literal '+' (the decoder would read it as a space).
+    return F.url_decode(F.regexp_replace(path_col, r"\+", "%2B"))
+
+
 def _relative_name(spark: SparkSession, path_col, root: str | None):
+    path = _decoded_path(path_col)
     if root is None:
-        return path_col
+        return path
     # Compare paths without scheme and authority (file:/, file:///, hdfs://nn/).
     prefix = path_component(spark, root).rstrip("/")
-    plain = F.regexp_replace(path_col, r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?", "")
+    plain = F.regexp_replace(path, r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?", "")
     return F.when(
         plain.startswith(prefix + "/"), F.substring(plain, len(prefix) + 1, 1 << 30)
-    ).otherwise(path_col)
+    ).otherwise(path)
 
 
 def _pin_split_planning(spark: SparkSession) -> None:

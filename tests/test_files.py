@@ -182,3 +182,12 @@ def test_large_gzip_lines_are_spread_and_numbered(spark, workdir):
     want.update({("/mixed/small.log", 1): "s1", ("/mixed/small.log", 2): "s2"})
     assert got == want
     assert plain == sorted(lines + ["s1", "s2"])
+
+
+def test_file_names_with_spaces_percent_and_plus(spark, workdir):
+    # Made-up file and folder names with characters that paths encode.
+    _write(f"{workdir}/odd names/a b%c+d é.log", ["x", "y"])
+    rows = read_numbered_lines(spark, f"{workdir}/odd names/*", root=workdir).collect()
+    assert sorted((r.file_name, r.line_no, r.value) for r in rows) == [
+        ("/odd names/a b%c+d é.log", 1, "x"), ("/odd names/a b%c+d é.log", 2, "y")
+    ]
