@@ -60,3 +60,17 @@ def test_words_agree_with_reference_on_random_lines(spark):
     got = words.tokenize_lines(df).collect()
     _, want = duckdb_on_lines(values, reference_sql("tokenize_lines"), table="text_lines")
     assert bag(got) == bag(want)
+
+
+def test_line_check_agrees_with_parse(spark):
+    from pyspark.sql import functions as F
+
+    from logtally.functions.logline import line_is_valid
+
+    rng = random.Random(99)
+    values = [_line(rng) for _ in range(2000)]
+    df = spark.createDataFrame([("f", i + 1, v) for i, v in enumerate(values)],
+                               "file_name string, line_no long, value string")
+    checked = df.select("line_no", line_is_valid("value").alias("ok"))
+    parsed = parse_requests(df).select("line_no", "is_valid")
+    assert checked.join(parsed, "line_no").filter(F.col("ok") != F.col("is_valid")).count() == 0
