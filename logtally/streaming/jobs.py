@@ -55,12 +55,13 @@ def read_ingested(spark: SparkSession, table: str) -> DataFrame:
 
 
 def start_not_found_by_day(lines, sink, checkpoint, trigger=None) -> StreamingQuery:
+    """404 lines per logged day label; the date is derived when reading."""
     rows = traffic.with_status(parse_requests(lines))
-    return start_running_aggregate(rows, ["day_label", "day"], [_n()], sink, checkpoint, trigger)
+    return start_running_aggregate(rows, ["day_label"], [_n()], sink, checkpoint, trigger)
 
 
 def read_not_found_by_day(spark: SparkSession, sink: str) -> DataFrame:
-    per_day = current(spark, sink, "day_label string, day date, n long", ["day_label", "day"])
+    per_day = traffic.with_day(current(spark, sink, "day_label string, n long", ["day_label"]))
     return number_rows(per_day, [F.asc("day_label")]).select("position", "day_label", "day", "n")
 
 
