@@ -48,3 +48,15 @@ def test_report_reads_its_checkpointed_summary(spark, data_dir):
     df = report.traffic_report(_raw_requests(spark, data_dir))
     plan = _plan(df)
     assert "FileScan" not in plan  # every branch reads the saved summary, not the input
+
+
+def test_stored_table_questions_prune_and_push_down(spark, data_dir, workdir):
+    from logtally.plans import ingest
+
+    table = f"{workdir}/requests"
+    lines = spark.read.parquet(tables.table_path(f"{data_dir}/sf0.001", "log_lines"))
+    ingest.write_request_table(lines, table)
+    plan = _plan(traffic.not_found_by_url(ingest.read_request_table(spark, table)))
+    assert "PartitionFilters: [isnotnull(is_valid" in plan and "is_valid#" in plan
+    assert "EqualTo(status,404)" in plan
+    assert "ReadSchema: struct<url:string,status:int>" in plan
