@@ -72,7 +72,10 @@ def test_numbering_many_rows_across_partitions(spark):
     df = spark.range(0, 5000, numPartitions=7).select(
         (F.col("id") * 7919 % 5000).cast("string").alias("label")
     )
-    got = number_rows(df, [F.asc("label")]).collect()
     want = sorted(r.label for r in df.collect())
-    assert [r.position for r in sorted(got, key=lambda r: r.position)] == list(range(1, 5001))
-    assert [r.label for r in sorted(got, key=lambda r: r.position)] == want
+    # Both ways of numbering: across partitions, and in one task below the threshold.
+    for single_task_rows in (100, 100_000):
+        got = number_rows(df, [F.asc("label")], single_task_rows).collect()
+        ordered = sorted(got, key=lambda r: r.position)
+        assert [r.position for r in ordered] == list(range(1, 5001))
+        assert [r.label for r in ordered] == want
