@@ -95,6 +95,15 @@ def method_of_request(request: Column) -> Column:
     return F.regexp_extract(request, METHOD_WORD_PATTERN, 1)
 
 
+# How a full stamp is written: day, time and the server's zone offset.
+STAMP_FORMAT = "dd/MMM/yyyy:HH:mm:ss Z"
+
+
+def seconds_of_stamp(stamp: Column) -> Column:
+    """The stamp as seconds since the epoch, zone applied; null if unreadable."""
+    return F.unix_timestamp(F.try_to_timestamp(stamp, F.lit(STAMP_FORMAT)))
+
+
 def bytes_of_token(token: Column) -> Column:
     """The byte count when the token is an integer, else null."""
     return token.try_cast("bigint")

@@ -26,8 +26,9 @@ def parse_requests(
     Every input column is kept (``file_name`` and ``line_no`` travel along),
     ``value`` only with ``keep_value``, and the request columns are
     appended: ``is_valid, host, day_label, day, url, status, bytes``.
-    With ``details``, ``hour`` (logged hour 0-23) and ``method`` (the
-    upper-case word dropped from the URL, '' if none) follow.
+    With ``details``, ``hour`` (logged hour 0-23), ``method`` (the
+    upper-case word dropped from the URL, '' if none) and ``seconds`` (the
+    stamp as epoch seconds, zone applied) follow.
     """
     keep = [c for c in lines.columns if c != value or keep_value]
     v = F.col(value)
@@ -64,6 +65,7 @@ def parse_requests(
         extra = [
             F.when(valid, L.hour_of_stamp(F.col("_stamp"))).alias("hour"),
             F.when(valid, L.method_of_request(F.col("_request"))).alias("method"),
+            F.when(valid, L.seconds_of_stamp(F.col("_stamp"))).alias("seconds"),
         ]
     return fields.select(
         *keep,

@@ -10,7 +10,7 @@ row per partition in the exchange, not one per line.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logtally.functions.logline import day_of_label
@@ -295,6 +295,45 @@ def requests_by_method(details: DataFrame) -> DataFrame:
     )
 
 
+# Gap between two requests of a host that starts a new session.
+SESSION_GAP_SECONDS = 30 * 60
+
+
+def session_counts(details: DataFrame, gap: int = SESSION_GAP_SECONDS) -> DataFrame:
+    """``host, n_sessions, n_requests`` over well-formed lines with a readable stamp.
+
+    A session is a run of one host's requests with no gap longer than
+    ``gap`` seconds (stamps read with their zone). Requests are grouped by
+    host and ``gap``-long time bucket, so even a host with a third of all
+    lines is split into many groups: the previous request of a bucket's
+    first request can only be in the bucket before, which is looked up in
+    a table of one row per host and bucket.
+    """
+    timed = valid(details).filter(F.col("seconds").isNotNull()).select(
+        "host", "seconds", F.floor(F.col("seconds") / gap).alias("_bucket")
+    )
+    in_bucket = Window.partitionBy("host", "_bucket").orderBy("seconds")
+    gaps = timed.select(
+        "host", "_bucket", "seconds",
+        (F.col("seconds") - F.lag("seconds").over(in_bucket) > gap).alias("_new"),
+    )
+    buckets = gaps.groupBy("host", "_bucket").agg(
+        F.min("seconds").alias("_first"),
+        F.max("seconds").alias("_last"),
+        F.count(F.when(F.col("_new"), F.lit(1))).alias("_new_inside"),
+        F.count(F.lit(1)).alias("_n"),
+    )
+    before = buckets.select(
+        "host", (F.col("_bucket") + 1).alias("_bucket"), F.col("_last").alias("_prev_last")
+    )
+    linked = buckets.join(before, ["host", "_bucket"], "left")
+    first_new = F.col("_prev_last").isNull() | (F.col("_first") - F.col("_prev_last") > gap)
+    return linked.groupBy("host").agg(
+        F.sum(F.col("_new_inside") + first_new.cast("long")).cast("bigint").alias("n_sessions"),
+        F.sum("_n").cast("bigint").alias("n_requests"),
+    )
+
+
 # Deliveries ----------------------------------------------------------------
 
 

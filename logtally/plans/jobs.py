@@ -158,6 +158,10 @@ def requests_by_method(spark: SparkSession, folder: str) -> DataFrame:
     return traffic.requests_by_method(request_details(spark, folder))
 
 
+def session_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return traffic.session_counts(request_details(spark, folder))
+
+
 def file_line_counts(spark: SparkSession, folder: str) -> DataFrame:
     return traffic.file_line_counts(request_table(spark, folder))
 

@@ -79,3 +79,24 @@ def test_numbering_many_rows_across_partitions(spark):
         ordered = sorted(got, key=lambda r: r.position)
         assert [r.position for r in ordered] == list(range(1, 5001))
         assert [r.label for r in ordered] == want
+
+
+def test_sessions_split_at_long_gaps_across_buckets_and_zones(spark):
+    # Made-up requests of two hosts; times cross 30-minute bucket edges and zones.
+    line = 'h{} - - [01/Jul/2025:{} {}] "GET /a HTTP/1.0" 200 1'
+    values = [
+        line.format(1, "10:00:00", "+0000"),
+        line.format(1, "10:29:59", "+0000"),  # same session, next bucket edge nearby
+        line.format(1, "10:45:00", "+0000"),  # 15 min later: same session
+        line.format(1, "07:20:00", "-0400"),  # 11:20 UTC: 35 min later, new session
+        line.format(1, "11:50:00", "+0000"),  # exactly 30 min: same session
+        line.format(1, "11:50:00", "+0000"),  # repeat: same session
+        line.format(2, "00:00:00", "+0000"),
+        line.format(2, "23:59:59", "+0000"),  # a day apart: two sessions
+        "junk",
+    ]
+    df = spark.createDataFrame([("f", i, v) for i, v in enumerate(values)],
+                               "file_name string, line_no long, value string")
+    got = {r.host: (r.n_sessions, r.n_requests)
+           for r in traffic.session_counts(parse_requests(df, details=True)).collect()}
+    assert got == {"h1": (2, 6), "h2": (2, 2)}
