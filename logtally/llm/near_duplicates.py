@@ -12,9 +12,10 @@ linked documents form groups.
    exhaustively; larger ones branch again by the next token. Independent
    trees are repeated until a pair at the threshold shares a node with
    probability ``recall``.
-3. Nodes still large at the lowest level hold one text in many versions.
-   There one member is compared with all others, those near it leave, and
-   the rest go on with another, so work stays in proportion to members.
+3. Nodes still large at the last of ``LEVELS`` hold one text in many versions.
+   All their members are compared with the most central one, and the nodes
+   branch on, several tokens at a time, until they are small. So the work
+   stays in proportion to the members, however many versions there are.
 4. Candidates are confirmed on the full sets: first the best one of each
    document, then only those that would still join two groups.
 
@@ -27,6 +28,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -38,7 +40,10 @@ from logtally.llm.components import connected_components
 from logtally.llm.hashing import running_hashes, word_hashes
 from logtally.llm.storage import save
 
+#: Branchings that keep a pair at the threshold together often enough.
 LEVELS = 4
+#: Tokens that large nodes branch by at once below that.
+STRIDE = 3
 LEAF = 16
 #: Minwise tokens compared at a time, to bound memory for very long texts.
 _BLOCK = 1 << 14
@@ -103,6 +108,14 @@ def _sized(nodes: DataFrame) -> DataFrame:
     return save(nodes.join(counts, "node"), "nodes")
 
 
+def _centres(nodes: DataFrame, tokens: int = 16) -> DataFrame:
+    """``node`` and ``a``, the member that shares most of its first ``tokens`` with the others."""
+    each = nodes.select("node", "id", F.posexplode(F.slice("tokens", 1, tokens)).alias("at", "token"))
+    shared = each.groupBy("node", "at", "token").agg(F.count(F.lit(1)).alias("sharing"))
+    central = each.join(shared, ["node", "at", "token"]).groupBy("node", "id").agg(F.sum("sharing").alias("sharing"))
+    return central.groupBy("node").agg(F.max_by("id", F.struct("sharing", -F.col("id"))).alias("a"))
+
+
 def _alike(sets: DataFrame, pairs: DataFrame) -> DataFrame:
     """``pairs`` with the share of minwise tokens both have, an estimate of the similarity."""
     a = sets.select(F.col("id").alias("a"), F.col("tokens").alias("tokens_a"))
@@ -128,24 +141,26 @@ def candidates(sets: DataFrame, trees: int, similarity: float, leaf: int = LEAF)
         nodes = _sized(nodes.withColumn("node", F.xxhash64("node", F.col("path")[level])).drop("n"))
         found.append(_pairs_within(nodes.filter(F.col("n") <= leaf)))
         nodes = nodes.filter(F.col("n") > leaf)
-    pairs = save(found[0].unionAll(found[1]).unionAll(found[2]).unionAll(found[3]).distinct(), "pairs")
+    pairs = save(reduce(DataFrame.unionAll, found).distinct(), "pairs")
     close = [_alike(sets, pairs).filter(F.col("alike") >= least)]
 
-    rest = save(nodes.select("node", "id"), "versions")
-    while not rest.isEmpty():
-        centre = F.min(F.struct(F.xxhash64("node", "id"), F.col("id").alias("a")))["a"]
-        spokes = rest.join(rest.groupBy("node").agg(centre.alias("a")), "node").filter("a <> id")
-        compared = save(_alike(sets, spokes.select("node", "a", F.col("id").alias("b"))), "spokes")
-        close.append(
-            compared.filter(F.col("alike") >= least).select(
-                F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), "alike"
-            )
-        )
-        rest = compared.filter(F.col("alike") < similarity).select("node", F.col("b").alias("id"))
-    out = close[0]
-    for more in close[1:]:
-        out = out.unionAll(more)
-    return save(out.groupBy("a", "b").agg(F.max("alike").alias("alike")), "candidates")
+    large = nodes.join(sets, "id").select("node", "id", "tree", "tokens", "n")
+    if not nodes.isEmpty():
+        large = save(large, "versions")
+        spokes = large.select("node", "id").join(_centres(large), "node").filter("a <> id")
+        ends = [F.least("a", "id").alias("a"), F.greatest("a", "id").alias("b")]
+        within = [spokes.select(*ends)]
+        for level in range(LEVELS, trees * LEVELS, STRIDE):
+            start = F.col("tree") * LEVELS + level + 1
+            chosen = F.slice(F.concat("tokens", "tokens"), start, F.lit(STRIDE))
+            large = _sized(large.withColumn("node", F.xxhash64("node", chosen)).drop("n"))
+            within.append(_pairs_within(large.filter(F.col("n") <= leaf)))
+            large = large.filter(F.col("n") > leaf)
+            if large.isEmpty():
+                break
+        versions = save(reduce(DataFrame.unionAll, within).distinct(), "version-pairs")
+        close.append(_alike(sets, versions).filter(F.col("alike") >= least))
+    return save(reduce(DataFrame.unionAll, close).groupBy("a", "b").agg(F.max("alike").alias("alike")), "candidates")
 
 
 def _full_sets(docs: DataFrame, ids: DataFrame, shingle: int) -> DataFrame:
