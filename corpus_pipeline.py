@@ -9,8 +9,9 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from logtally.llm import mixing, quality
+from logtally.llm import decontamination, mixing, near_duplicates, quality
 from logtally.llm.storage import save
 from logtally.sources.tables import read_table
 
@@ -21,6 +22,18 @@ def reject_low_quality(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
     return quality.judge(docs, rules).filter("kept").select(*docs.columns)
 
 
+def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Keep one document of each group of near duplicates."""
+    surplus = near_duplicates.group_near_duplicates(docs).filter(~F.col("kept")).select("doc_id")
+    return docs.join(surplus, "doc_id", "left_anti").select(*docs.columns)
+
+
+def drop_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Drop documents that hold benchmark items."""
+    leaks = decontamination.leaked_items(read_table(spark, folder, "benchmark"))
+    return docs.withColumn("_leaks", leaks).filter(F.size("_leaks") == 0).select(*docs.columns)
+
+
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Repeat or thin the documents of each source to reach its share."""
     return mixing.mix(docs)
@@ -28,6 +41,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [
     ("quality rules", reject_low_quality),
+    ("near duplicates", drop_near_duplicates),
+    ("benchmark decontamination", drop_leaks),
     ("source mixing", mix_sources),
 ]
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logtally.llm import mixing, quality
+from logtally.llm import decontamination, mixing, near_duplicates, quality
 from logtally.sources.tables import read_table
 
 
@@ -26,3 +26,22 @@ def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
     drawn = mixing.with_copies(sizes, mixing.plan_mix(sizes))
     taken = (F.col("size") * F.col("copies")).alias("taken")
     return drawn.select("doc_id", "size", "source_size", "target", taken, "source", "copies")
+
+
+def near_duplicates_by_shingles(spark: SparkSession, folder: str) -> DataFrame:
+    """Group documents whose four-word shingles are at least 80% alike; one of each group stays."""
+    docs = read_table(spark, folder, "documents")
+    return near_duplicates.group_near_duplicates(docs, shingle=4)
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents hold which benchmark items."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    leaks = decontamination.leaked_items(read_table(spark, folder, "benchmark"))
+    found = docs.select("doc_id", leaks.alias("leaks"))
+    return found.select(
+        "doc_id",
+        (F.size("leaks") > 0).alias("contaminated"),
+        F.col("leaks.item_id").alias("item_ids"),
+        F.array_max("leaks.coverage").alias("coverage"),
+    )
