@@ -2,13 +2,26 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logtally.llm import decontamination, mixing, near_duplicates, quality
+from logtally.llm import (
+    decontamination,
+    language,
+    mixing,
+    near_duplicates,
+    quality,
+    secret_scan,
+    spans,
+)
 from logtally.sources.tables import read_table
 
 
+def _fold(folds: int) -> Column:
+    """A document's part in ``0 .. folds - 1``, by a checksum of its id."""
+    return F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(folds))
+
+
 def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Judge every document by basic limits and by rules learned from the quality labels."""
     docs = read_table(spark, folder, "documents")
@@ -45,3 +58,28 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
         F.col("leaks.item_id").alias("item_ids"),
         F.array_max("leaks.coverage").alias("coverage"),
     )
+
+
+def languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, by a model that never saw one document in five."""
+    docs = read_table(spark, folder, "documents")
+    held_out = _fold(5) == 0
+    model = language.learn(docs.filter(~held_out))
+    found = docs.select("doc_id", held_out.alias("held_out"), language.predict(*model)("text").alias("found"))
+    return found.select(
+        "doc_id", "held_out", F.col("found.lang").alias("lang_pred"), F.col("found.score").alias("score")
+    )
+
+
+def secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Passwords, keys and random strings in every document."""
+    docs = read_table(spark, folder, "documents")
+    found = docs.select("doc_id", secret_scan.find_secrets(F.col("text")).alias("found"))
+    found = found.select("doc_id", F.col("found.known").alias("known"), F.col("found.random").alias("random"))
+    return found.select(
+        "doc_id",
+        *[spans.count_of(F.col("known"), kind).alias(f"n_{kind}") for kind in secret_scan.KINDS[:3]],
+        F.sha2(spans.in_words(F.col("known"), secret_scan.KINDS), 256).alias("base_sha256"),
+        spans.in_words(F.concat("known", "random"), secret_scan.KINDS).alias("spans"),
+        F.size("random").cast("bigint").alias("n_entropy"),
+    )
