@@ -11,8 +11,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logtally.llm import decontamination, mixing, near_duplicates, quality
+from logtally.llm import decontamination, lines, mixing, near_duplicates, quality
 from logtally.llm.storage import save
+from logtally.llm.text import word_count
 from logtally.sources.tables import read_table
 
 
@@ -22,6 +23,13 @@ def reject_low_quality(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
     return quality.judge(docs, rules).filter("kept").select(*docs.columns)
 
 
+def cut_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Cut lines that an earlier line matches; a document with no word left goes."""
+    cut = lines.without_repeated_lines(docs)
+    emptied = F.col("removed").isNotNull() & (word_count(F.col("text")) == 0)
+    return cut.filter(~emptied).select(*docs.columns)
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each group of near duplicates."""
     surplus = near_duplicates.group_near_duplicates(docs).filter(~F.col("kept")).select("doc_id")
@@ -41,6 +49,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [
     ("quality rules", reject_low_quality),
+    ("line dedup", cut_repeated_lines),
     ("near duplicates", drop_near_duplicates),
     ("benchmark decontamination", drop_leaks),
     ("source mixing", mix_sources),

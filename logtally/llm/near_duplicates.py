@@ -109,11 +109,20 @@ def _sized(nodes: DataFrame) -> DataFrame:
 
 
 def _centres(nodes: DataFrame, tokens: int = 16) -> DataFrame:
-    """``node`` and ``a``, the member that shares most of its first ``tokens`` with the others."""
-    each = nodes.select("node", "id", F.posexplode(F.slice("tokens", 1, tokens)).alias("at", "token"))
-    shared = each.groupBy("node", "at", "token").agg(F.count(F.lit(1)).alias("sharing"))
-    central = each.join(shared, ["node", "at", "token"]).groupBy("node", "id").agg(F.sum("sharing").alias("sharing"))
-    return central.groupBy("node").agg(F.max_by("id", F.struct("sharing", -F.col("id"))).alias("a"))
+    """``node`` and ``a``, the member that has most of the node's commonest tokens.
+
+    The commonest token at each of the first ``tokens`` places comes from a
+    heavy-hitter sketch of fixed size; the versions of one text mostly share it.
+    """
+    common = [
+        F.approx_top_k(F.col("tokens")[at], 1, 1000)[0]["item"].alias(f"common_{at}") for at in range(tokens)
+    ]
+    typical = nodes.join(nodes.groupBy("node").agg(*common), "node")
+    shared = reduce(
+        Column.__add__,
+        [F.coalesce(F.col("tokens")[at] == F.col(f"common_{at}"), F.lit(False)).cast("int") for at in range(tokens)],
+    )
+    return typical.groupBy("node").agg(F.max_by("id", F.struct(shared, -F.col("id"))).alias("a"))
 
 
 def _alike(sets: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -168,7 +177,8 @@ def _full_sets(docs: DataFrame, ids: DataFrame, shingle: int) -> DataFrame:
     def members(texts: pd.Series) -> pd.Series:
         return texts.map(lambda text: shingle_set(text, shingle).view(np.int64))
 
-    wanted = docs.select(F.col("doc_id").alias("id"), "text").join(ids, "id", "left_semi")
+    # The ids can be as many as the documents, so texts move to them, never they to all texts.
+    wanted = docs.select(F.col("doc_id").alias("id"), "text").join(ids.hint("merge"), "id", "left_semi")
     return save(wanted.select("id", members("text").alias("members")), "shingle-sets")
 
 

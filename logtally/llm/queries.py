@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from logtally.llm import (
     decontamination,
     language,
+    lines,
     mixing,
     near_duplicates,
     quality,
@@ -83,3 +84,15 @@ def secrets(spark: SparkSession, folder: str) -> DataFrame:
         spans.in_words(F.concat("known", "random"), secret_scan.KINDS).alias("spans"),
         F.size("random").cast("bigint").alias("n_entropy"),
     )
+
+
+def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Which lines of every document repeat an earlier line of the corpus, word for word or nearly."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    repeated = lines.repeated_lines(docs).groupBy("doc_id").agg(
+        F.sort_array(F.collect_list("line_no")).alias("removed_lines")
+    )
+    removed = F.coalesce("removed_lines", F.array().cast("array<int>"))
+    return docs.select("doc_id").join(repeated, "doc_id", "left").select(
+        "doc_id", F.size(removed).cast("bigint").alias("n_removed"), removed.alias("removed_lines")
+    )
