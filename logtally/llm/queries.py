@@ -14,9 +14,14 @@ from logtally.llm import (
     quality,
     secret_scan,
     spans,
+    toxicity,
+    url_filter,
 )
 from logtally.sources.tables import read_table
 
+#: Listed parts of the web, by host and path.
+URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
+
 
 def _fold(folds: int) -> Column:
     """A document's part in ``0 .. folds - 1``, by a checksum of its id."""
@@ -96,3 +101,18 @@ def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     return docs.select("doc_id").join(repeated, "doc_id", "left").select(
         "doc_id", F.size(removed).cast("bigint").alias("n_removed"), removed.alias("removed_lines")
     )
+
+
+def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely every document is toxic, by a grammar that never saw one document in four."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    held_out = _fold(4) == 2
+    grammar = toxicity.learn(docs, read_table(spark, folder, "labels").filter(~held_out))
+    scored = docs.select("doc_id", held_out.alias("held_out"), toxicity.score(grammar)("text").alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether to keep every page, by its URL."""
+    judged = url_filter.judge(read_table(spark, folder, "pages").select("page_id", "url", "html"), URL_RULES)
+    return judged.select("page_id", "host", "path", "rule", "verdict", "odds")
