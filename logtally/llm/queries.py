@@ -11,6 +11,7 @@ from logtally.llm import (
     lines,
     mixing,
     near_duplicates,
+    personal_data,
     quality,
     secret_scan,
     spans,
@@ -116,3 +117,16 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Whether to keep every page, by its URL."""
     judged = url_filter.judge(read_table(spark, folder, "pages").select("page_id", "url", "html"), URL_RULES)
     return judged.select("page_id", "host", "path", "rule", "verdict", "odds")
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document, and the words beside it that give it away."""
+    found = personal_data.find(read_table(spark, folder, "documents").select("doc_id", "text"))
+    known = spans.in_words(F.col("entities"), personal_data.KINDS)
+    return found.select(
+        "doc_id",
+        *[spans.count_of(F.col("entities"), kind).alias(f"n_{kind}") for kind in personal_data.PATTERNS],
+        F.sha2(known, 256).alias("base_sha256"),
+        spans.in_words(F.concat("entities", "terms"), personal_data.KINDS).alias("spans"),
+        F.size("terms").cast("bigint").alias("n_terms"),
+    )
