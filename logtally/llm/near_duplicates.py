@@ -115,7 +115,8 @@ def _centres(nodes: DataFrame, tokens: int = 16) -> DataFrame:
     heavy-hitter sketch of fixed size; the versions of one text mostly share it.
     """
     common = [
-        F.approx_top_k(F.col("tokens")[at], 1, 1000)[0]["item"].alias(f"common_{at}") for at in range(tokens)
+        F.call_function("approx_top_k", F.col("tokens")[at], F.lit(1), F.lit(1000))[0]["item"].alias(f"common_{at}")
+        for at in range(tokens)
     ]
     typical = nodes.join(nodes.groupBy("node").agg(*common), "node")
     shared = reduce(
