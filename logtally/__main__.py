@@ -12,12 +12,11 @@ Jobs:
 from __future__ import annotations
 
 import argparse
+import time
 
 from pyspark.sql import SparkSession
 
-from logtally.operators.requests import parse_requests
 from logtally.plans import incremental, ingest, report, wordcount
-from logtally.sources.files import read_lines
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -46,10 +45,11 @@ def main(argv: list[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     spark = SparkSession.builder.appName(f"logtally-{args.job}").getOrCreate()
     if args.job == "report":
-        report.run_traffic_report(spark, args.paths, args.out)
+        started = time.monotonic()
+        answers = report.run_traffic_report(spark, args.paths, args.out)
         if args.text:
-            requests = parse_requests(read_lines(spark, args.paths))
-            report.write_text_report(spark, requests, args.paths, args.text)
+            elapsed_ms = int(1000 * (time.monotonic() - started))
+            report.write_text_report(answers, args.paths, args.text, elapsed_ms)
     elif args.job == "ingest":
         ingest.ingest_files(spark, args.paths, args.table, root=args.root)
     elif args.job == "incremental":

@@ -106,4 +106,5 @@ def seconds_of_stamp(stamp: Column) -> Column:
 
 def bytes_of_token(token: Column) -> Column:
     """The byte count when the token is an integer, else null."""
-    return token.try_cast("bigint")
+    # A cast alone would skip control characters around the digits.
+    return F.when(token.rlike(r"^[+-]?[0-9]+\z"), token.try_cast("bigint"))

@@ -16,9 +16,6 @@ T / (counters + 1), T being the number of 404 lines.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -33,7 +30,6 @@ DISTINCT_RSD = 0.01
 # Counters per heavy-hitter summary; the count error is at most T / 1001.
 HEAVY_HITTER_COUNTERS = 1000
 
-SUMMARY_SCHEMA = "item string, n long"
 
 
 def approx_distinct_hosts(requests: DataFrame) -> DataFrame:
@@ -59,44 +55,14 @@ def approx_distinct_words(lines: DataFrame, value: str = "value") -> DataFrame:
     )
 
 
-def _summarize_partition(counters: int):
-    """The per-partition summary step, self-contained so that it ships to
-    Python workers by value (workers need pandas, not this package)."""
-
-    def reduce(counts: pd.Series) -> pd.Series:
-        if len(counts) <= counters:
-            return counts
-        cut = counts.nlargest(counters + 1).iloc[-1]
-        kept = counts - cut
-        return kept[kept > 0]
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        summary = pd.Series(dtype="int64")
-        for batch in batches:
-            local = batch["_item"].value_counts(sort=False)
-            summary = reduce(summary.add(local, fill_value=0).astype("int64"))
-        if len(summary):
-            yield pd.DataFrame({"item": summary.index.astype(object), "n": summary.to_numpy()})
-
-    return run
-
-
-def heavy_hitters(items: DataFrame, column: str, counters: int = HEAVY_HITTER_COUNTERS) -> DataFrame:
-    """Merged Misra-Gries counters of ``column``: ``item, n`` (each n an undercount)."""
-    partition_summaries = items.select(F.col(column).alias("_item")).mapInPandas(
-        _summarize_partition(counters), SUMMARY_SCHEMA
-    )
-    return partition_summaries.groupBy("item").agg(F.sum("n").alias("n"))
-
-
 def approx_top_not_found_urls(
     requests: DataFrame, k: int = 5, counters: int = HEAVY_HITTER_COUNTERS
 ) -> DataFrame:
-    """``position, url, n_est``: estimated top ``k`` 404 URLs from a bounded summary."""
-    summary = heavy_hitters(with_status(requests).select("url"), "url", counters)
-    estimates = summary.select(
-        F.col("item").alias("url"), F.col("n").cast("double").alias("n_est")
-    )
-    return top_k(estimates, k, [F.desc("n_est"), F.desc("url")]).select(
-        "position", "url", "n_est"
-    )
+    """``position, url, n_est``: estimated top ``k`` 404 URLs from a bounded sketch.
+
+    More than ``k`` are asked for, so that ties at the end are settled by URL.
+    """
+    sketch = F.call_function("approx_top_k", F.col("url"), F.lit(min(10 * k, counters)), F.lit(counters))
+    found = with_status(requests).agg(sketch.alias("top")).select(F.inline("top"))
+    estimates = found.select(F.col("item").alias("url"), F.col("count").cast("double").alias("n_est"))
+    return top_k(estimates, k, [F.desc("n_est"), F.desc("url")]).select("position", "url", "n_est")

@@ -36,27 +36,17 @@ def with_position(small: DataFrame, order: Sequence[Column]) -> DataFrame:
     return small.select(F.row_number().over(w).cast("bigint").alias("position"), "*")
 
 
-# Results up to this many rows are numbered by one task.
-SINGLE_TASK_ROWS = 100_000
-
-
-def number_rows(
-    df: DataFrame, order: Sequence[Column], single_task_rows: int = SINGLE_TASK_ROWS
-) -> DataFrame:
+def number_rows(df: DataFrame, order: Sequence[Column]) -> DataFrame:
     """Number the rows of a result of any size 1..n in ``order`` (``order`` total).
 
-    The result is checkpointed and counted. Up to ``single_task_rows`` rows
-    one task numbers them. A larger result is range-partitioned and
-    sorted, each row tagged with its partition and its place in it, and
-    checkpointed so the order is fixed; a row's number is its place in its
-    partition plus the rows of all earlier partitions, and those offsets
-    are one row per partition, small enough to broadcast.
+    The result is saved, range-partitioned and sorted, each row tagged with its
+    partition and its place in it, and checkpointed so the order is fixed; a
+    row's number is its place in its partition plus the rows of all earlier
+    partitions, and those offsets are one row per partition, small enough to
+    broadcast.
     """
-    saved = save_checkpoint(df)
-    if saved.count() <= single_task_rows:
-        return with_position(saved, order).select("position", *df.columns)
     tagged = save_checkpoint(
-        saved.orderBy(*order).select(
+        save_checkpoint(df).orderBy(*order).select(
             "*",
             F.spark_partition_id().alias("_part"),
             F.monotonically_increasing_id().alias("_row"),

@@ -194,7 +194,8 @@ def not_found_by_url_day(requests: DataFrame) -> DataFrame:
 
 def dead_link_days(requests: DataFrame) -> DataFrame:
     """``url, n, first_day, last_day, n_days`` for every URL that drew a 404."""
-    per_day = not_found_by_url_day(requests)
+    # Several labels (01/Jul, 01/JUL) can be one day.
+    per_day = not_found_by_url_day(requests).groupBy("url", "day").agg(F.sum("n").alias("n"))
     return per_day.groupBy("url").agg(
         F.sum("n").alias("n"),
         F.min("day").alias("first_day"),
@@ -303,34 +304,25 @@ def session_counts(details: DataFrame, gap: int = SESSION_GAP_SECONDS) -> DataFr
     """``host, n_sessions, n_requests`` over well-formed lines with a readable stamp.
 
     A session is a run of one host's requests with no gap longer than
-    ``gap`` seconds (stamps read with their zone). Requests are grouped by
-    host and ``gap``-long time bucket, so even a host with a third of all
-    lines is split into many groups: the previous request of a bucket's
-    first request can only be in the bucket before, which is looked up in
-    a table of one row per host and bucket.
+    ``gap`` seconds (stamps read with their zone). Requests are summed up per
+    host and ``gap``-long stretch of time, inside which no session can end,
+    so only one row for each stretch is compared with the one before it.
     """
-    timed = valid(details).filter(F.col("seconds").isNotNull()).select(
-        "host", "seconds", F.floor(F.col("seconds") / gap).alias("_bucket")
-    )
-    in_bucket = Window.partitionBy("host", "_bucket").orderBy("seconds")
-    gaps = timed.select(
-        "host", "_bucket", "seconds",
-        (F.col("seconds") - F.lag("seconds").over(in_bucket) > gap).alias("_new"),
-    )
-    buckets = gaps.groupBy("host", "_bucket").agg(
-        F.min("seconds").alias("_first"),
-        F.max("seconds").alias("_last"),
-        F.count(F.when(F.col("_new"), F.lit(1))).alias("_new_inside"),
-        F.count(F.lit(1)).alias("_n"),
-    )
-    before = buckets.select(
-        "host", (F.col("_bucket") + 1).alias("_bucket"), F.col("_last").alias("_prev_last")
+    stretches = (
+        valid(details).filter(F.col("seconds").isNotNull())
+        .groupBy("host", F.floor(F.col("seconds") / gap).alias("_stretch"))
+        .agg(
+            F.min("seconds").alias("_first"),
+            F.max("seconds").alias("_last"),
+            F.count(F.lit(1)).alias("_n"),
+        )
     )
-    linked = buckets.join(before, ["host", "_bucket"], "left")
-    first_new = F.col("_prev_last").isNull() | (F.col("_first") - F.col("_prev_last") > gap)
-    return linked.groupBy("host").agg(
-        F.sum(F.col("_new_inside") + first_new.cast("long")).cast("bigint").alias("n_sessions"),
-        F.sum("_n").cast("bigint").alias("n_requests"),
+    before = F.lag("_last").over(Window.partitionBy("host").orderBy("_stretch"))
+    starts = F.coalesce(F.col("_first") - before > gap, F.lit(True))
+    return (
+        stretches.withColumn("_starts", starts.cast("bigint"))
+        .groupBy("host")
+        .agg(F.sum("_starts").alias("n_sessions"), F.sum("_n").alias("n_requests"))
     )
 
 

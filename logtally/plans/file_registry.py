@@ -1,16 +1,18 @@
 """The file registry kept on storage, upserted one batch of notices at a time.
 
-Version ``b`` of the registry (``<registry>/version=<b>/``) is the registry
-after batch ``b``. An upsert reads the newest committed version, merges
-the batch's notices (``operators.registry.merge_notices``) and writes
-version ``b``; a version counts once Spark's ``_SUCCESS`` marker is
-there. Upserting a batch whose version already exists does nothing, so a
-retried batch never counts its notices twice. Versions are never
-rewritten in place, so readers always see a complete registry.
+Every upsert makes a new version, ``<registry>/version-<n>-batch-<b>/``: the
+newest committed version merged with the notices of batch ``b``
+(``operators.registry.merge_notices``). A version counts once Spark's
+``_SUCCESS`` marker is there. The names also tell which batches are in, so a
+retried batch never counts its notices twice, and batches may come in any
+order. Versions are never rewritten in place, so readers always see a
+complete registry. One upsert runs at a time.
 """
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 
 from logtally.operators.registry import REGISTRY_COLUMNS, merge_notices
@@ -21,20 +23,23 @@ REGISTRY_SCHEMA = (
 )
 
 
-def _versions(spark: SparkSession, registry: str) -> list[int]:
+def _versions(spark: SparkSession, registry: str) -> dict[int, int]:
+    """The batch that each committed version added, by version."""
     jvm = spark.sparkContext._jvm
     root = jvm.org.apache.hadoop.fs.Path(registry)
     fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not fs.exists(root):
-        return []
-    found = []
+        return {}
+    found = {}
     for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if name.startswith("version=") and fs.exists(
-            jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
-        ):
-            found.append(int(name[len("version="):]))
-    return sorted(found)
+        name = re.fullmatch(r"version-(\d+)-batch-(\d+)", status.getPath().getName())
+        if name and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            found[int(name[1])] = int(name[2])
+    return found
+
+
+def _path(registry: str, version: int, batch_id: int) -> str:
+    return f"{registry}/version-{version}-batch-{batch_id}"
 
 
 def read_registry(spark: SparkSession, registry: str) -> DataFrame:
@@ -42,20 +47,15 @@ def read_registry(spark: SparkSession, registry: str) -> DataFrame:
     versions = _versions(spark, registry)
     if not versions:
         return spark.createDataFrame([], REGISTRY_SCHEMA)
-    return spark.read.schema(REGISTRY_SCHEMA).parquet(f"{registry}/version={versions[-1]}")
+    newest = max(versions)
+    return spark.read.schema(REGISTRY_SCHEMA).parquet(_path(registry, newest, versions[newest]))
 
 
 def upsert_batch(spark: SparkSession, notices: DataFrame, registry: str, batch_id: int) -> bool:
     """Merge batch ``batch_id`` of notices into the registry; False if it was already in."""
     versions = _versions(spark, registry)
-    if batch_id in versions:
+    if batch_id in versions.values():
         return False
-    earlier = [v for v in versions if v < batch_id]
-    current = (
-        spark.read.schema(REGISTRY_SCHEMA).parquet(f"{registry}/version={earlier[-1]}")
-        if earlier
-        else None
-    )
-    merged = merge_notices(current, notices).select(*REGISTRY_COLUMNS)
-    merged.write.mode("overwrite").parquet(f"{registry}/version={batch_id}")
+    merged = merge_notices(read_registry(spark, registry), notices).select(*REGISTRY_COLUMNS)
+    merged.write.mode("overwrite").parquet(_path(registry, max(versions, default=0) + 1, batch_id))
     return True

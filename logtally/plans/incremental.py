@@ -1,22 +1,18 @@
 """Incremental ingest: load each newly delivered log file once, run after run.
 
 Delivery notices (``log_files`` rows) land as Parquet files in a notice
-folder. A Structured Streaming query reads that folder; its checkpoint
-records which notices each micro-batch covered, so a run that stops at
-any point resumes exactly where it was. For micro-batch ``b`` the job
-
-1. takes the batch's distinct file names and drops those the registry of
-   loaded files already holds from batches before ``b`` (repeated notices
-   and second deliveries add nothing; a resent file under a new name is a
-   new file),
-2. reads those files, parses them and writes the rows to
-   ``<table>/batch_id=b`` (replacing that folder),
-3. records the files in ``<state>/loaded/batch_id=b``.
-
-A replayed batch sees the same notices and the same earlier registry, so
-it rewrites the same rows: stops and restarts neither lose nor double
-anything. The file list of one batch goes through the driver, since the
-text reader takes paths; ``max_files_per_trigger`` bounds it.
+folder. A run has two steps:
+
+1. A Structured Streaming query copies the names of newly noticed files into
+   ``<state>/noticed``; its checkpoint makes stops and restarts safe.
+2. Noticed files that have landed and are not in ``<state>/loaded`` are read
+   and parsed, a bounded number at a time. Each load writes its rows to
+   ``<table>/batch_id=n`` (replacing that folder) and then its names to
+   ``<state>/loaded/batch_id=n``; one that was cut short is done again under
+   the same number, so nothing is lost or doubled.
+
+Repeated notices and second deliveries add nothing; a resent file under a new
+name is a new file.
 """
 
 from __future__ import annotations
@@ -24,17 +20,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logtally.plans.ingest import REQUEST_COLUMNS, STORED_SCHEMA, stored_rows
-from logtally.session import make_dirs, qualified_path
+from logtally.plans.ingest import REQUEST_COLUMNS, STORED_SCHEMA, by_day, stored_rows
+from logtally.session import make_dirs, qualified_path, save_checkpoint
 from logtally.sources.files import read_numbered_lines
 from logtally.sources.tables import LOG_FILES_SCHEMA
 
 LOADED_SCHEMA = "file_name string, batch_id long"
 
-# Notice files taken per micro-batch unless the caller says otherwise; it
-# bounds the file list a batch passes through the driver.
-DEFAULT_NOTICE_FILES_PER_BATCH = 100
-
+#: Files read by one load; a run makes as many loads as it needs.
+FILES_PER_LOAD = 1000
 
 
 def _literal(path: str) -> str:
@@ -44,36 +38,39 @@ def _literal(path: str) -> str:
     return path
 
 
-def _loader(spark: SparkSession, landing_root: str, table: str, loaded: str):
+def _exists(spark: SparkSession, path: str) -> bool:
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)
+
+
+def _load(spark: SparkSession, names: list[str], landing_root: str, table: str, loaded: str, load_id: int) -> None:
+    """Add the lines of some landed files to the request table, then note them as loaded."""
     root = qualified_path(spark, landing_root).rstrip("/")
+    lines = read_numbered_lines(spark, [root + _literal(name) for name in names], landing_root)
+    by_day(stored_rows(lines)).write.mode("overwrite").partitionBy("is_valid", "day").parquet(
+        f"{table}/batch_id={load_id}"
+    )
+    spark.createDataFrame([(name,) for name in names], "file_name string").write.mode("overwrite").parquet(
+        f"{loaded}/batch_id={load_id}"
+    )
 
-    def load(notices: DataFrame, batch_id: int) -> None:
-        earlier = spark.read.schema(LOADED_SCHEMA).parquet(loaded).filter(
-            F.col("batch_id") < batch_id
-        )
-        new_files = (
-            notices.select("file_name")
-            .distinct()
-            .join(earlier.select("file_name"), "file_name", "left_anti")
-        )
-        names = sorted(r.file_name for r in new_files.collect())
-        if names:
-            paths = [root + _literal(name) for name in names]
-            lines = read_numbered_lines(spark, paths, landing_root)
-            (
-                stored_rows(lines)
-                .write.mode("overwrite")
-                .partitionBy("is_valid", "day")
-                .parquet(f"{table}/batch_id={batch_id}")
-            )
-        (
-            spark.createDataFrame([(n,) for n in names], "file_name string")
-            .coalesce(1)
-            .write.mode("overwrite")
-            .parquet(f"{loaded}/batch_id={batch_id}")
-        )
-
-    return load
+
+def _load_noticed(spark: SparkSession, noticed: str, landing_root: str, table: str, loaded: str, size: int) -> None:
+    """Load every noticed file that has landed and isn't loaded, ``size`` files at a time."""
+    known = spark.read.schema(LOADED_SCHEMA).parquet(loaded)
+    # A load that was cut short left no names, so its id is used again and its lines replaced.
+    load_id = (known.agg(F.max("batch_id")).first()[0] or 0) + 1
+    names = spark.read.schema(LOADED_SCHEMA).parquet(noticed).select("file_name").distinct()
+    open_names = save_checkpoint(names.join(known.select("file_name"), "file_name", "left_anti"))
+    root, chunk = qualified_path(spark, landing_root).rstrip("/"), []
+    for row in open_names.toLocalIterator():
+        if _exists(spark, root + row["file_name"]):
+            chunk.append(row["file_name"])
+        if len(chunk) == size:
+            _load(spark, chunk, landing_root, table, loaded, load_id)
+            load_id, chunk = load_id + 1, []
+    if chunk:
+        _load(spark, chunk, landing_root, table, loaded, load_id)
 
 
 def run_incremental_ingest(
@@ -82,30 +79,35 @@ def run_incremental_ingest(
     landing_root: str,
     table: str,
     state: str,
-    max_files_per_trigger: int = DEFAULT_NOTICE_FILES_PER_BATCH,
+    max_files_per_trigger: int = 100,
+    files_per_load: int = FILES_PER_LOAD,
 ) -> None:
-    """Load every notice that arrived since the last run, then stop.
+    """Take in the notices that arrived since the last run and load their files, then stop.
 
     ``notices_dir`` holds notice Parquet files, ``landing_root`` the landed
     log files (a notice's ``file_name`` is its path below that folder),
     ``table`` the request table and ``state`` the job's own progress.
-    A notice for a file that is not there fails the run; the next run
-    retries the same batch once the file has landed.
+    A stream copies the names of noticed files into ``state``; then those not
+    loaded yet are loaded. A file that isn't there stays open and is loaded
+    by the first run that finds it.
     """
-    loaded = f"{state}/loaded"
-    make_dirs(spark, loaded)
-    make_dirs(spark, table)
-    notices = spark.readStream.schema(LOG_FILES_SCHEMA).option(
-        "maxFilesPerTrigger", max_files_per_trigger
-    )
+    noticed, loaded = f"{state}/noticed", f"{state}/loaded"
+    for folder in (noticed, loaded, table):
+        make_dirs(spark, folder)
+
+    def note(notices: DataFrame, batch_id: int) -> None:
+        notices.select("file_name").distinct().write.mode("overwrite").parquet(f"{noticed}/batch_id={batch_id}")
+
+    notices = spark.readStream.schema(LOG_FILES_SCHEMA).option("maxFilesPerTrigger", max_files_per_trigger)
     query = (
         notices.parquet(notices_dir)
-        .writeStream.foreachBatch(_loader(spark, landing_root, table, loaded))
+        .writeStream.foreachBatch(note)
         .option("checkpointLocation", f"{state}/checkpoint")
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
+    _load_noticed(spark, noticed, landing_root, table, loaded, files_per_load)
 
 
 def read_loaded_requests(spark: SparkSession, table: str) -> DataFrame:

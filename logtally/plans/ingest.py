@@ -40,9 +40,17 @@ def stored_rows(lines: DataFrame) -> DataFrame:
     )
 
 
+def by_day(rows: DataFrame) -> DataFrame:
+    """Rows of a day brought together before the write, so that a day is a few files.
+
+    Spark splits a day that is too large for one task and joins small ones.
+    """
+    return rows.hint("rebalance", "is_valid", "day")
+
+
 def write_request_table(lines: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Parse ``lines`` and write the request table (and its quarantine) to ``path``."""
-    stored_rows(lines).write.mode(mode).partitionBy("is_valid", "day").parquet(path)
+    by_day(stored_rows(lines)).write.mode(mode).partitionBy("is_valid", "day").parquet(path)
 
 
 def _stored(spark: SparkSession, path: str) -> DataFrame:

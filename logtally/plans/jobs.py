@@ -9,11 +9,13 @@ each answer needs.
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 
 from logtally.operators import approx, registry, requests, traffic, words
 from logtally.plans import ingest, report
-from logtally.session import scratch_dir
+from logtally.session import save_checkpoint, scratch_dir
 from logtally.sources import tables
 
 # Marker of the truncated host whose lines the first traffic job skips.
@@ -232,5 +234,7 @@ def report_text_file(spark: SparkSession, folder: str) -> DataFrame:
     """Write the text report of a folder's ``log_lines``; return its lines in order."""
     out = scratch_dir(spark, "traffic-report-text")
     source = tables.table_path(folder, "log_lines")
-    report.write_text_report(spark, request_table(spark, folder), source, out)
+    started = time.monotonic()
+    answers = save_checkpoint(report.traffic_report(request_table(spark, folder)))
+    report.write_text_report(answers, source, out, int(1000 * (time.monotonic() - started)))
     return spark.read.text(out)

@@ -16,8 +16,6 @@ report keeps as state.
 
 from __future__ import annotations
 
-import time
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -140,70 +138,40 @@ def write_report(report: DataFrame, path: str, fmt: str = "parquet") -> None:
 
 # Text report ---------------------------------------------------------------
 
-BANNER_START = "=================================== Start traffic report ==================================="
-BANNER_END = "=================================== End traffic report ==================================="
+#: What each question's lines start with.
+LABELS = {
+    1: "distinct hosts",
+    2: "not found, all",
+    3: "not found, by URL",
+    4: "not found, by day",
+    5: "bytes sent",
+}
 
 
 def report_text(report: DataFrame, source: str, elapsed_ms: int) -> DataFrame:
-    """The report as human-readable text lines, with banners and elapsed time.
+    """The report as aligned text, one line for each row between a title and a closing line.
 
-    ``report`` is small (a few rows per question). Returns ``value`` with
-    ``question, part, position``, which order the lines for reading.
+    Returns ``value`` with ``question`` and ``position``, which order the
+    lines for reading.
     """
-    spark = report.sparkSession
-    heading = {
-        1: "Distinct hosts: ",
-        2: "Total 404 responses: ",
-        5: "Total bytes returned: ",
-    }
+    label = F.element_at(F.create_map(*[F.lit(x) for pair in LABELS.items() for x in pair]), F.col("question"))
+    number = F.lpad(F.format_number("value", 0), 20, " ")
     body = report.select(
-        F.col("question"),
-        F.col("position"),
-        F.when(F.col("question") == 3,
-               F.format_string("  URL: %s\n   Requests: %d", F.col("item"), F.col("value")))
-        .when(F.col("question") == 4,
-              F.format_string("  Day: %s  Count: %d", F.col("item"), F.col("value")))
-        .otherwise(
-            F.concat(
-                F.when(F.col("question") == 1, F.lit(heading[1]))
-                .when(F.col("question") == 2, F.lit(heading[2]))
-                .otherwise(F.lit(heading[5])),
-                F.col("value").cast("string"),
-            )
-        ).alias("text"),
-        F.lit(2).alias("part"),
+        F.rtrim(F.concat(F.rpad(label, 20, " "), number, F.lit("  "), F.coalesce("item", F.lit("")))).alias("value"),
+        F.col("question").cast("int").alias("question"),
+        F.col("position").cast("bigint").alias("position"),
     )
-    titles = spark.createDataFrame(
-        [
-            (0, 0, f"Reading files: {source}", 0),
-            (0, 1, BANNER_START, 0),
-            (3, 0, "Top 404 URLs:", 1),
-            (4, 0, "404 responses per day:", 1),
-            (6, 0, f"Elapsed: {elapsed_ms} ms", 1),
-            (6, 1, BANNER_END, 1),
-        ],
-        "question int, position bigint, text string, part int",
+    frame = report.sparkSession.createDataFrame(
+        [(f"# Traffic of {source}", 0, 0), (f"# answered in {elapsed_ms / 1000:.1f} s", 9, 0)],
+        "value string, question int, position bigint",
     )
-    lines = body.unionByName(titles)
-    return lines.select(F.col("text").alias("value"), "question", "position", "part")
-
+    return frame.unionByName(body)
 
-def write_text_report(
-    spark: SparkSession, requests: DataFrame, source: str, path: str, k: int = 5
-) -> DataFrame:
-    """Compute the report, then write it as one UTF-8 text file in ``path``.
 
-    Returns the report table. The lines are sorted across partitions into
-    reading order; only the final single file is written by one task, as a
-    human-readable report is one file.
-    """
-    started = time.monotonic()
-    report = save_checkpoint(traffic_report(requests, k))
-    elapsed_ms = int((time.monotonic() - started) * 1000)
+def write_text_report(report: DataFrame, source: str, path: str, elapsed_ms: int) -> None:
+    """Write a finished report as UTF-8 text files in ``path``, in reading order by name."""
     text = report_text(report, source, elapsed_ms)
-    ordered = text.orderBy("question", "part", "position").select("value")
-    ordered.coalesce(1).write.mode("overwrite").text(path)
-    return report
+    text.orderBy("question", "position").select("value").write.mode("overwrite").text(path)
 
 
 def run_traffic_report(spark: SparkSession, paths, out: str, k: int = 5) -> DataFrame:

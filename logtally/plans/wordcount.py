@@ -14,7 +14,8 @@ def word_count_job(spark: SparkSession, paths: str | Sequence[str], out: str) ->
     """Count the words of every line of the matched files and save the counts.
 
     ``out`` must be a new folder; it receives text part files with one
-    ``(word,n)`` line per distinct word.
+    ``(word,n)`` line per distinct word. Words are cut at spaces only, so a carriage return
+    belongs to its word: read the result with ``lineSep`` set to a line feed.
     """
-    counts = word_counts(read_lines(spark, paths))
+    counts = word_counts(read_lines(spark, paths, keep_final_cr=True))
     format_word_counts(counts).write.mode("errorifexists").text(out)

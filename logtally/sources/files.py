@@ -41,7 +41,11 @@ def _as_list(paths: str | Sequence[str]) -> list[str]:
 
 
 def _text_scan(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
-    return spark.read.option("lineSep", "\n").text(_as_list(paths))
+    scan = spark.read.option("lineSep", "\n").text(_as_list(paths))
+    # A folder without files reads as an empty table; a job that replaces its output must not run on it.
+    if not len(scan._jdf.inputFiles()):
+        raise FileNotFoundError(f"no file matches {paths}")
+    return scan
 
 
 def _without_final_cr(value: str = "value"):
@@ -66,15 +70,23 @@ def _spread(rows: DataFrame, key: list[str]) -> DataFrame:
     return rows.repartition(parts, *key)
 
 
-def read_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
-    """One row per line of every matched file, repeats kept: ``value``."""
+def read_lines(
+    spark: SparkSession, paths: str | Sequence[str], keep_final_cr: bool = False
+) -> DataFrame:
+    """One row per line of every matched file, repeats kept: ``value``.
+
+    A carriage return that ends a line is part of its line break and dropped,
+    unless ``keep_final_cr`` says that it belongs to the text. It is an error
+    if no file matches.
+    """
+    value = F.col("value") if keep_final_cr else _without_final_cr().alias("value")
     scan = _text_scan(spark, paths)
     large = _large_unsplittable(spark)
-    small_files = scan.filter(~large).select(_without_final_cr().alias("value"))
+    small_files = scan.filter(~large).select(value)
     large_files = scan.filter(large).select(
         F.col("_metadata.file_path").alias("_path"),
         F.monotonically_increasing_id().alias("_row"),
-        _without_final_cr().alias("value"),
+        value,
     )
     return small_files.unionByName(_spread(large_files, ["_path", "_row"]).select("value"))
 

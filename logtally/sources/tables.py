@@ -18,23 +18,6 @@ LOG_FILES_SCHEMA = (
 )
 
 
-def spread(df: DataFrame, key: list[str]) -> DataFrame:
-    """Spread a table read as fewer partitions than the session has cores.
-
-    Parsing and tokenising cost CPU per row, so a table stored as one
-    unsplittable file or row group would otherwise run in a single task.
-    Such a table is hash-partitioned on its row key (no sort, unlike a
-    round-robin exchange). Parsing stays above the exchange: filters on
-    parsed fields cannot move below the generator that matches each line.
-    A large table already arrives in many splits and is returned
-    unchanged, so only small inputs pay for the exchange.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores, *key)
-
-
 def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
@@ -43,17 +26,29 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
-def log_lines(spark: SparkSession, folder: str) -> DataFrame:
-    return spread(read_table(spark, folder, "log_lines"), ["file_name", "line_no"])
+def _table(
+    spark: SparkSession, folder: str, name: str, key: list[str], partitions: int | None
+) -> DataFrame:
+    """A stored table; with ``partitions`` its rows are first dealt out by ``key``.
+
+    Only worth asking for where a table lies in too few files or row groups
+    to keep the cluster busy, as every column read is then shuffled.
+    """
+    table = read_table(spark, folder, name)
+    return table.repartition(partitions, *key) if partitions else table
+
+
+def log_lines(spark: SparkSession, folder: str, partitions: int | None = None) -> DataFrame:
+    return _table(spark, folder, "log_lines", ["file_name", "line_no"], partitions)
 
 
 def log_files(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "log_files")
 
 
-def text_lines(spark: SparkSession, folder: str) -> DataFrame:
-    return spread(read_table(spark, folder, "text_lines"), ["file_name", "line_no"])
+def text_lines(spark: SparkSession, folder: str, partitions: int | None = None) -> DataFrame:
+    return _table(spark, folder, "text_lines", ["file_name", "line_no"], partitions)
 
 
-def documents(spark: SparkSession, folder: str) -> DataFrame:
-    return spread(read_table(spark, folder, "documents"), ["doc_id"])
+def documents(spark: SparkSession, folder: str, partitions: int | None = None) -> DataFrame:
+    return _table(spark, folder, "documents", ["doc_id"], partitions)

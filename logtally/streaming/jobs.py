@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from logtally.operators import traffic, words
 from logtally.operators.ranking import number_rows, top_k
-from logtally.operators.requests import parse_requests
+from logtally.operators.requests import line_hosts, parse_requests
 from logtally.plans import ingest, report
 from logtally.streaming.state import current, start_running_aggregate
 
@@ -103,7 +103,7 @@ def read_distinct_hosts(spark: SparkSession, sink: str) -> DataFrame:
 
 
 def start_requests_per_host(lines, sink, checkpoint, trigger=None) -> StreamingQuery:
-    rows = parse_requests(lines)
+    rows = line_hosts(lines)
     return start_running_aggregate(rows, ["host"], [_n()], sink, checkpoint, trigger)
 
 
@@ -122,12 +122,24 @@ def read_total_bytes(spark: SparkSession, sink: str) -> DataFrame:
     return totals.select(F.coalesce(F.col("total_bytes"), F.lit(0).cast("bigint")).alias("total_bytes"))
 
 
-def start_traffic_summary(lines, sink, checkpoint, trigger=None) -> StreamingQuery:
-    """The traffic summary (see ``plans.report``) as running state."""
+def start_traffic_summary(
+    lines, sink, checkpoint, trigger=None, report_path: str | None = None
+) -> StreamingQuery:
+    """The traffic summary (see ``plans.report``) as running state.
+
+    With ``report_path`` the report table there is renewed after every batch.
+    """
+    spark = lines.sparkSession
+
+    def renew() -> None:
+        report.write_report(read_traffic_report(spark, sink), report_path)
+
     entries = report.summary_entries(parse_requests(lines))
     keys = ["kind", "key", "day_label"]
     aggs = [_n(), F.sum("bytes").alias("bytes")]
-    return start_running_aggregate(entries, keys, aggs, sink, checkpoint, trigger)
+    return start_running_aggregate(
+        entries, keys, aggs, sink, checkpoint, trigger, after_batch=renew if report_path else None
+    )
 
 
 def read_traffic_report(spark: SparkSession, sink: str, k: int = 5) -> DataFrame:

@@ -19,7 +19,7 @@ left in place for the storage's own retention rules.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -66,13 +66,15 @@ def _newest_snapshot(spark: SparkSession, sink: str, upto: int | None = None) ->
     return max(found) if found else None
 
 
-def _write_changes(sink: str, schema: str, keys: Sequence[str], snapshot_every: int):
+def _write_changes(sink: str, schema: str, keys: Sequence[str], snapshot_every: int, after_batch):
     def write(changes: DataFrame, batch_id: int) -> None:
         changes.write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}")
         if snapshot_every and (batch_id + 1) % snapshot_every == 0:
             spark = changes.sparkSession
             folded = current(spark, sink, schema, keys, upto=batch_id)
             folded.write.mode("overwrite").parquet(f"{sink}/{SNAPSHOTS}/upto={batch_id}")
+        if after_batch:
+            after_batch()
 
     return write
 
@@ -89,17 +91,19 @@ def start_running_aggregate(
     checkpoint: str,
     trigger: dict | None = None,
     snapshot_every: int = DEFAULT_SNAPSHOT_EVERY,
+    after_batch: Callable[[], None] | None = None,
 ) -> StreamingQuery:
     """Start a running ``groupBy(keys).agg(aggregates)`` that logs its changes to ``sink``.
 
     ``trigger`` is passed to ``DataStreamWriter.trigger`` (default: process
-    what is available, then stop).
+    what is available, then stop). ``after_batch`` is called once a batch's
+    changes are in the log.
     """
     make_dirs(rows.sparkSession, sink)
     grouped = rows.groupBy(*keys).agg(*aggregates)
     return (
         grouped.writeStream.outputMode("update")
-        .foreachBatch(_write_changes(sink, _ddl(grouped), keys, snapshot_every))
+        .foreachBatch(_write_changes(sink, _ddl(grouped), keys, snapshot_every, after_batch))
         .option("checkpointLocation", checkpoint)
         .trigger(**(trigger or {"availableNow": True}))
         .start()

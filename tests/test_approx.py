@@ -56,7 +56,7 @@ def test_heavy_hitters_against_brute_force(spark):
         [("f", i, line.format(u)) for i, u in enumerate(items)],
         "file_name string, line_no long, value string",
     ).repartition(64)
-    result = approx.approx_top_not_found_urls(parse_requests(df), k=5, counters=50).collect()
+    result = approx.approx_top_not_found_urls(parse_requests(df), k=5).collect()
     _check_heavy_hitters(items, result, 5)
 
 
@@ -67,7 +67,7 @@ def test_heavy_hitters_on_logs(spark, data_dir):
     _check_heavy_hitters(items, result, 5)
 
 
-def test_partition_summaries_never_exceed_their_counters(spark):
-    df = spark.range(0, 20000, numPartitions=8).select(F.col("id").cast("string").alias("u"))
-    summary = approx.heavy_hitters(df, "u", counters=30).collect()
-    assert len(summary) <= 8 * 30
+def test_heavy_hitters_stay_in_the_engine(spark):
+    df = spark.createDataFrame([("x",)], "value string")
+    plan = approx.approx_top_not_found_urls(parse_requests(df))._jdf.queryExecution().toString()
+    assert "Python" not in plan and "Pandas" not in plan

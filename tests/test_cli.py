@@ -17,6 +17,6 @@ def test_report_and_wordcount_from_the_command_line(spark, workdir):
     main(["report", f"{workdir}/logs/*", f"{workdir}/report", "--text", f"{workdir}/text"])
     rows = {(r.question, r.position): r.value for r in spark.read.parquet(f"{workdir}/report").collect()}
     assert rows[(1, 1)] == 3 and rows[(2, 1)] == 1 and rows[(5, 1)] == 20
-    assert any("Distinct hosts: 3" == r.value for r in spark.read.text(f"{workdir}/text").collect())
+    assert any(r.value.split() == ["distinct", "hosts", "3"] for r in spark.read.text(f"{workdir}/text").collect())
     main(["wordcount", f"{workdir}/logs/*", f"{workdir}/words"])
     assert "(junk,1)" in {r.value for r in spark.read.text(f"{workdir}/words").collect()}

@@ -73,12 +73,9 @@ def test_numbering_many_rows_across_partitions(spark):
         (F.col("id") * 7919 % 5000).cast("string").alias("label")
     )
     want = sorted(r.label for r in df.collect())
-    # Both ways of numbering: across partitions, and in one task below the threshold.
-    for single_task_rows in (100, 100_000):
-        got = number_rows(df, [F.asc("label")], single_task_rows).collect()
-        ordered = sorted(got, key=lambda r: r.position)
-        assert [r.position for r in ordered] == list(range(1, 5001))
-        assert [r.label for r in ordered] == want
+    ordered = sorted(number_rows(df, [F.asc("label")]).collect(), key=lambda r: r.position)
+    assert [r.position for r in ordered] == list(range(1, 5001))
+    assert [r.label for r in ordered] == want
 
 
 def test_sessions_split_at_long_gaps_across_buckets_and_zones(spark):

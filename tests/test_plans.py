@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from logtally.operators import traffic
 from logtally.operators.requests import parse_requests
-from logtally.plans import report
+from logtally.plans import jobs, report
 from logtally.sources import tables
 
 
@@ -18,9 +18,16 @@ def _raw_requests(spark, data_dir):
     return parse_requests(spark.read.parquet(tables.table_path(f"{data_dir}/sf0.01", "log_lines")))
 
 
-def test_scan_reads_only_the_line_text(spark, data_dir):
-    plan = _plan(traffic.not_found_by_url(_raw_requests(spark, data_dir)))
+def test_scan_reads_only_the_line_text_and_moves_only_sums(spark, data_dir):
+    plan = _plan(jobs.total_bytes(spark, f"{data_dir}/sf0.01"))
     assert "ReadSchema: struct<value:string>" in plan
+    assert plan.count("Exchange") == 1 and "Exchange SinglePartition" in plan
+
+
+def test_session_counts_scan_once_and_never_sort_lines(spark, data_dir):
+    plan = _plan(jobs.session_counts(spark, f"{data_dir}/sf0.01"))
+    assert plan.count("FileScan parquet") == 1
+    assert plan.rindex("Sort [host") < plan.rindex("HashAggregate(keys=[host")
 
 
 def test_filtered_questions_match_each_line_once(spark, data_dir):

@@ -6,6 +6,7 @@ import datetime as dt
 import random
 
 from logtally.operators.registry import merge_notices
+from logtally.plans import file_registry
 
 SCHEMA = ("file_name string, server string, log_date date, delivered_at timestamp_ntz, "
           "compression string, line_ending string")
@@ -52,7 +53,7 @@ def test_batches_and_order_do_not_matter(spark):
 
 
 def test_stored_registry_upserts_batches_once(spark, workdir):
-    from logtally.plans import file_registry
+
 
     registry = f"{workdir}/registry"
     assert file_registry.read_registry(spark, registry).count() == 0
@@ -63,3 +64,18 @@ def test_stored_registry_upserts_batches_once(spark, workdir):
     assert not file_registry.upsert_batch(spark, spark.createDataFrame(batches[1], SCHEMA), registry, 1)
     whole = _rows(merge_notices(None, spark.createDataFrame(NOTICES, SCHEMA)))
     assert _rows(file_registry.read_registry(spark, registry)) == whole
+
+
+def test_batches_in_any_order_with_retries_give_the_same_registry(spark, workdir):
+    # Made-up notices in three batches of one delivery each.
+    when = dt.datetime(2025, 7, 2)
+    batches = [
+        [(f"/f{i}", "edge-a1", when.date(), when + dt.timedelta(hours=i), None, "LF")] for i in range(3)
+    ]
+    every = spark.createDataFrame([row for rows in batches for row in rows], SCHEMA)
+    want = sorted(tuple(r) for r in merge_notices(None, every).collect())
+    for batch_id in (0, 2, 1):
+        notices = spark.createDataFrame(batches[batch_id], SCHEMA)
+        assert file_registry.upsert_batch(spark, notices, f"{workdir}/registry", batch_id)
+        assert not file_registry.upsert_batch(spark, notices, f"{workdir}/registry", batch_id)
+    assert sorted(tuple(r) for r in file_registry.read_registry(spark, f"{workdir}/registry").collect()) == want
