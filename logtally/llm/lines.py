@@ -5,11 +5,13 @@ earlier line (by ``doc_id``, then place in the document) has a set with a
 Jaccard similarity of at least ``similarity``; the first one stays.
 
 Equal sets are one from the start. Words are ordered from rare to common, so
-two similar sets must share one of the first few (the prefix). Sets that do
-are candidates unless their sizes, or 64-bit parities of their members, show
-that they differ too much; what is left is verified on the words themselves.
-Each word's earliest set is compared with the others first, which settles
-the many versions of a common line without pairing them with each other.
+two similar sets must share some of the first few (the prefix). Sets that do
+are candidates unless their sizes, the places of the shared words, or 64-bit
+parities of their members show that they differ too much; what is left is
+verified on the words themselves.
+The earliest set of each frequent word is compared with the others first,
+which settles the many versions of a common line without pairing them with
+each other.
 
 Edge cases: lines with fewer than ``min_words`` different words are left
 alone, as short lines recur in any text; so are null and blank texts; a text
@@ -25,12 +27,15 @@ from logtally.llm.storage import broadcast_if_small, save
 from logtally.llm.text import bind, words
 
 #: Words are counted in so many buckets; only their order depends on it.
-BUCKETS = 1 << 14
+BUCKETS = 1 << 16
+#: Words seen at least ``2 ** FREQUENT`` times can belong to a line in very many versions.
+FREQUENT = 9
 
 
 def _lines(docs: DataFrame) -> DataFrame:
+    # The outer form spares a filter on the array's size, which would split each text again.
     return docs.filter(F.col("doc_id").isNotNull()).select(
-        "doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line")
+        "doc_id", F.posexplode_outer(F.split("text", "\n")).alias("line_no", "line")
     )
 
 
@@ -38,35 +43,43 @@ def _hashes(line: Column) -> Column:
     return F.array_distinct(F.transform(words(F.lower(line)), lambda word: F.xxhash64(word)))
 
 
-def _rarity(lines: DataFrame) -> DataFrame:
-    """One row: for each bucket of words how common it is, as the logarithm of a count."""
-    bucket = F.explode(
-        F.transform(_hashes(F.col("line")), lambda word: F.pmod(word, F.lit(BUCKETS)).cast("int"))
-    )
-    counts = lines.select(bucket.alias("bucket")).groupBy("bucket").agg(F.log2(F.count(F.lit(1))).cast("int").alias("n"))
-    every = lines.sparkSession.range(BUCKETS).select(F.col("id").cast("int").alias("bucket"))
-    full = every.join(counts, "bucket", "left").select(F.struct("bucket", F.coalesce("n", F.lit(0)).alias("n")).alias("b"))
-    return save(
-        full.agg(F.sort_array(F.collect_list("b"))["n"].alias("common")).select(F.lit(0).alias("one"), "common"),
-        "word-rarity",
+def _bucket(word: Column) -> Column:
+    return word.bitwiseAND(F.lit(BUCKETS - 1)).cast("int")
+
+
+def _rarity(docs: DataFrame) -> Column:
+    """An array that says for each bucket of words how common it is, as the logarithm of a count.
+
+    Its ``BUCKETS`` small numbers become a constant of the plan, which unlike
+    a joined column isn't copied into every row.
+    """
+    word = docs.filter(F.col("doc_id").isNotNull()).select(F.explode_outer(words(F.lower("text"))).alias("word"))
+    counts = (
+        word.filter("word is not null").groupBy(_bucket(F.xxhash64("word")).alias("bucket"))
+        .agg(F.log2(F.count(F.lit(1))).cast("int").alias("n"))
+        .collect()
     )
+    common = ["0"] * BUCKETS
+    for bucket, n in counts:
+        common[bucket] = str(n)
+    return F.split(F.lit(",".join(common)), ",").cast("array<bigint>")
 
 
 def _one_bit(word: Column) -> Column:
-    return F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(word, F.lit(64)).cast("int"))
+    return F.call_function("shiftleft", F.lit(1).cast("bigint"), word.bitwiseAND(F.lit(63)).cast("int"))
 
 
-def _described(lines: DataFrame, similarity: float, min_words: int) -> DataFrame:
+def _described(docs: DataFrame, similarity: float, min_words: int) -> DataFrame:
     """``doc_id, line_no, set_id, size, parity, prefix`` of every line long enough."""
     percent = round(100 * similarity)
+    common = _rarity(docs)
 
     def describe(hashes: Column) -> Column:
         # Rare words first; the hash settles ties alike in every line.
         ranked = F.sort_array(
             F.transform(
                 hashes,
-                lambda word: F.shiftleft(F.get("common", F.pmod(word, F.lit(BUCKETS)).cast("int")).cast("bigint"), 56)
-                .bitwiseOR(F.shiftrightunsigned(word, 8)),
+                lambda word: F.shiftleft(F.get(common, _bucket(word)), 56).bitwiseOR(F.shiftrightunsigned(word, 8)),
             )
         )
         return bind(
@@ -81,28 +94,52 @@ def _described(lines: DataFrame, similarity: float, min_words: int) -> DataFrame
             ),
         )
 
-    joined = lines.withColumn("one", F.lit(0)).join(F.broadcast(_rarity(lines)), "one")
-    found = joined.select("doc_id", "line_no", F.inline(F.array(bind(_hashes(F.col("line")), describe))))
+    found = _lines(docs).select("doc_id", "line_no", F.inline_outer(F.array(bind(_hashes(F.col("line")), describe))))
     return save(found.filter(F.col("size") >= min_words), "lines")
 
 
 def _may_match(similarity: float) -> Column:
-    """Whether sizes and parities leave room for the similarity, for sides ``a`` and ``b``.
+    """Whether sizes, places of the shared word and parities leave room for the similarity.
 
-    Every bit in which the parities differ stands for a word that one side lacks.
+    For entries ``a`` and ``b``. A word further on in one set than in the
+    other, and every bit in which the parities differ, stand for words that
+    one side lacks.
     """
     percent = round(100 * similarity)
     sizes = F.col("a.size") + F.col("b.size")
     smaller, larger = F.least("a.size", "b.size"), F.greatest("a.size", "b.size")
+    shared = F.least("a.place", "b.place") + F.least(
+        F.col("a.size") - F.col("a.place"), F.col("b.size") - F.col("b.place")
+    )
     differ = F.bit_count(F.col("a.parity").bitwiseXOR(F.col("b.parity")))
-    return (100 * smaller >= percent * larger) & (differ * (100 + percent) <= (100 - percent) * sizes)
+    return (
+        (100 * smaller >= percent * larger)
+        & (shared * (100 + percent) >= percent * sizes)
+        & (differ * (100 + percent) <= (100 - percent) * sizes)
+    )
+
+
+def _least_shared(similarity: float) -> Column:
+    """How many words the prefixes of two similar sets ``a`` and ``b`` share at least.
+
+    All words that the sets share up to the end of the prefix that ends first
+    are in both prefixes, and only so many words of a set can be missing in the other.
+    """
+    percent = round(100 * similarity)
+    needed = F.ceil(percent * (F.col("a.size") + F.col("b.size")) / (100 + percent))
+    return needed + 1 - F.ceil(percent * F.greatest("a.size", "b.size") / 100)
 
 
 def _later_matches(docs: DataFrame, pairs: DataFrame, similarity: float) -> DataFrame:
     """``doc_id, line_no`` of the later lines ``b`` of ``pairs`` whose words match line ``a``."""
-    pairs = save(pairs.distinct(), "line-pairs")
-    ends = save(pairs.select(F.explode(F.array("a", "b")).alias("end")).distinct().select("end.*"), "line-ends")
-    texts = _lines(docs).join(broadcast_if_small(ends), ["doc_id", "line_no"], "left_semi")
+    pairs = save(pairs, "line-pairs")
+    ends = pairs.select(F.explode(F.array("a", "b")).alias("end")).select("end.*")
+    wanted = save(ends.groupBy("doc_id").agg(F.collect_set("line_no").alias("wanted")), "line-ends")
+    texts = (
+        docs.select("doc_id", "text").join(broadcast_if_small(wanted), "doc_id")
+        .select("doc_id", "wanted", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+        .filter(F.array_contains("wanted", F.col("line_no")))
+    )
     found = save(texts.select(F.struct("doc_id", "line_no").alias("at"), _hashes(F.col("line")).alias("words")), "line-words")
     both = pairs.join(found.toDF("a", "in_a"), "a").join(found.toDF("b", "in_b"), "b")
     shared = F.size(F.array_intersect("in_a", "in_b"))
@@ -113,21 +150,33 @@ def _later_matches(docs: DataFrame, pairs: DataFrame, similarity: float) -> Data
 
 def repeated_lines(docs: DataFrame, similarity: float = 0.8, min_words: int = 5) -> DataFrame:
     """``doc_id`` and ``line_no`` (from 0) of every line that an earlier line matches."""
-    described = _described(_lines(docs), similarity, min_words)
-    fields = ["doc_id", "line_no", "size", "parity", "prefix"]
+    described = _described(docs, similarity, min_words)
+    fields = ["doc_id", "line_no", "size", "parity"]
     firsts = save(
-        described.groupBy("set_id").agg(F.min(F.struct(*fields)).alias("first")).select("first.*"), "first-lines"
+        described.groupBy("set_id").agg(F.min(F.struct(*fields, "prefix")).alias("first")).select("first.*"),
+        "first-lines",
     )
-    entries = firsts.select(F.explode("prefix").alias("word"), *fields[:-1])
+
+    def entries(lines: DataFrame) -> DataFrame:
+        return lines.select(F.posexplode("prefix").alias("place", "word"), *fields)
+
     at = lambda side: F.struct(f"{side}.doc_id", f"{side}.line_no")
     matching = (F.col("a.word") == F.col("b.word")) & (at("a") < at("b")) & _may_match(similarity)
     pair = [at("a").alias("a"), at("b").alias("b")]
 
-    earliest = entries.groupBy("word").agg(F.min(F.struct(*fields[:-1])).alias("first")).select("word", "first.*")
-    settled = _later_matches(docs, earliest.alias("a").join(entries.alias("b"), matching).select(*pair), similarity)
+    frequent = entries(firsts).filter(F.shiftrightunsigned("word", 56) >= FREQUENT)
+    earliest = frequent.groupBy("word").agg(F.min(F.struct(*fields, "place")).alias("first")).select("word", "first.*")
+    versions = earliest.alias("a").join(frequent.alias("b"), matching).select(*pair).distinct()
+    settled = _later_matches(docs, versions, similarity)
+
     open_lines = firsts.join(settled, ["doc_id", "line_no"], "left_anti")
-    rest = open_lines.select(F.explode("prefix").alias("word"), *fields[:-1])
-    more = _later_matches(docs, entries.alias("a").join(rest.alias("b"), matching).select(*pair), similarity)
+    sharing = (
+        entries(firsts).alias("a").join(entries(open_lines).alias("b"), matching)
+        .select(*pair, _least_shared(similarity).alias("least"))
+        .groupBy("a", "b").agg(F.count(F.lit(1)).alias("shared"), F.max("least").alias("least"))
+        .filter("shared >= least").select("a", "b")
+    )
+    more = _later_matches(docs, sharing, similarity)
 
     kept = open_lines.join(more, ["doc_id", "line_no"], "left_anti").select("doc_id", "line_no")
     return described.select("doc_id", "line_no").join(kept, ["doc_id", "line_no"], "left_anti")
