@@ -20,6 +20,8 @@ is cut at line feeds only; ids are expected to be unique.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -158,21 +160,32 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8, min_words: int = 5)
     )
 
     def entries(lines: DataFrame) -> DataFrame:
-        return lines.select(F.posexplode("prefix").alias("place", "word"), *fields)
+        # Four bytes of a word do to bring sets together: a clash only adds a candidate.
+        return lines.select(F.posexplode("prefix").alias("place", "ranked"), *fields).select(
+            F.hash("ranked").alias("word"), F.shiftrightunsigned("ranked", 56).alias("common"), "place", *fields
+        )
 
     at = lambda side: F.struct(f"{side}.doc_id", f"{side}.line_no")
     matching = (F.col("a.word") == F.col("b.word")) & (at("a") < at("b")) & _may_match(similarity)
     pair = [at("a").alias("a"), at("b").alias("b")]
 
-    frequent = entries(firsts).filter(F.shiftrightunsigned("word", 56) >= FREQUENT)
+    frequent = entries(firsts).filter(F.col("common") >= FREQUENT)
     earliest = frequent.groupBy("word").agg(F.min(F.struct(*fields, "place")).alias("first")).select("word", "first.*")
     versions = earliest.alias("a").join(frequent.alias("b"), matching).select(*pair).distinct()
     settled = _later_matches(docs, versions, similarity)
 
     open_lines = firsts.join(settled, ["doc_id", "line_no"], "left_anti")
+    settled_lines = firsts.join(settled, ["doc_id", "line_no"], "left_semi")
+    # Both joins read the same shuffled entries of open lines; settled lines never meet each other.
+    later = entries(open_lines).alias("b")
     sharing = (
-        entries(firsts).alias("a").join(entries(open_lines).alias("b"), matching)
-        .select(*pair, _least_shared(similarity).alias("least"))
+        reduce(
+            DataFrame.unionAll,
+            [
+                entries(lines).alias("a").join(later, matching).select(*pair, _least_shared(similarity).alias("least"))
+                for lines in (open_lines, settled_lines)
+            ],
+        )
         .groupBy("a", "b").agg(F.count(F.lit(1)).alias("shared"), F.max("least").alias("least"))
         .filter("shared >= least").select("a", "b")
     )
