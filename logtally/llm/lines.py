@@ -28,10 +28,12 @@ from pyspark.sql import functions as F
 from logtally.llm.storage import broadcast_if_small, save
 from logtally.llm.text import bind, words
 
-#: Words are counted in so many buckets; only their order depends on it.
-BUCKETS = 1 << 16
-#: Words seen at least ``2 ** FREQUENT`` times can belong to a line in very many versions.
-FREQUENT = 9
+#: So many of the commonest words are ordered by their counts, behind all others.
+RANKED = 1 << 14
+#: Places in the table that says how common a word is; words that share one only lose their exact order.
+BUCKETS = 1 << 17
+#: A word in the prefixes of so many sets can belong to a line in very many versions.
+FREQUENT = 512
 
 
 def _lines(docs: DataFrame) -> DataFrame:
@@ -50,19 +52,18 @@ def _bucket(word: Column) -> Column:
 
 
 def _rarity(docs: DataFrame) -> Column:
-    """An array that says for each bucket of words how common it is, as the logarithm of a count.
+    """An array that says for each bucket how common its words are, as the logarithm of a count.
 
-    Its ``BUCKETS`` small numbers become a constant of the plan, which unlike
-    a joined column isn't copied into every row.
+    Every word is counted, and the counts of the ``RANKED`` commonest are
+    kept; a rare word stays rare however many there are. The ``BUCKETS`` small
+    numbers become a constant of the plan, which unlike a joined column isn't
+    copied into every row.
     """
     word = docs.filter(F.col("doc_id").isNotNull()).select(F.explode_outer(words(F.lower("text"))).alias("word"))
-    counts = (
-        word.filter("word is not null").groupBy(_bucket(F.xxhash64("word")).alias("bucket"))
-        .agg(F.log2(F.count(F.lit(1))).cast("int").alias("n"))
-        .collect()
-    )
+    counts = word.filter("word is not null").groupBy(F.xxhash64("word").alias("hash")).agg(F.count(F.lit(1)).alias("n"))
+    top = counts.orderBy(F.desc("n"), "hash").limit(RANKED)
     common = ["0"] * BUCKETS
-    for bucket, n in counts:
+    for bucket, n in top.select(_bucket(F.col("hash")), F.log2("n").cast("int")).collect()[::-1]:
         common[bucket] = str(n)
     return F.split(F.lit(",".join(common)), ",").cast("array<bigint>")
 
@@ -162,16 +163,21 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8, min_words: int = 5)
     def entries(lines: DataFrame) -> DataFrame:
         # Four bytes of a word do to bring sets together: a clash only adds a candidate.
         return lines.select(F.posexplode("prefix").alias("place", "ranked"), *fields).select(
-            F.hash("ranked").alias("word"), F.shiftrightunsigned("ranked", 56).alias("common"), "place", *fields
+            F.hash("ranked").alias("word"), "place", *fields
         )
 
     at = lambda side: F.struct(f"{side}.doc_id", f"{side}.line_no")
     matching = (F.col("a.word") == F.col("b.word")) & (at("a") < at("b")) & _may_match(similarity)
     pair = [at("a").alias("a"), at("b").alias("b")]
 
-    frequent = entries(firsts).filter(F.col("common") >= FREQUENT)
-    earliest = frequent.groupBy("word").agg(F.min(F.struct(*fields, "place")).alias("first")).select("word", "first.*")
-    versions = earliest.alias("a").join(frequent.alias("b"), matching).select(*pair).distinct()
+    counts = entries(firsts).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
+    often = save(counts.filter(F.col("n") >= FREQUENT).select("word"), "frequent-words")
+    frequent = entries(firsts).join(broadcast_if_small(often), "word")
+    earliest = save(
+        frequent.groupBy("word").agg(F.min(F.struct(*fields, "place")).alias("first")).select("word", "first.*"),
+        "earliest-lines",
+    )
+    versions = broadcast_if_small(earliest).alias("a").join(frequent.alias("b"), matching).select(*pair).distinct()
     settled = _later_matches(docs, versions, similarity)
 
     open_lines = firsts.join(settled, ["doc_id", "line_no"], "left_anti")
