@@ -162,6 +162,23 @@ def test_words_that_give_an_entity_away(spark):
     assert {re.sub(r"x\d", "x", row.clean) for row in clean.collect()} == {"common  x <EMAIL>"}
 
 
+def test_names_are_found_through_rare_entities_and_marked_everywhere(spark):
+    # Made-up addresses, each in one document only; the name stands far from them, twice.
+    gap = " ".join(["common"] * 30)
+    texts = [f"Zanzibar {gap} jo{i}@mail.example {gap} ZANZIBAR zanzibars" for i in range(5)]
+    docs = _docs(spark, texts + [f"common {word}" for word in _prose(1, 200)] + ["zanzibars"] * 9)
+    found = personal_data.find(docs).filter(F.size("terms") > 0).join(docs, "doc_id").collect()
+    assert len(found) == 5
+    for row in found:
+        assert [row.text[t.start : t.end] for t in row.terms] == ["Zanzibar", "ZANZIBAR"]
+
+
+def test_entities_in_every_document_reveal_no_words(spark):
+    # Made-up address.
+    docs = _docs(spark, [f"common {word} jo@mail.example" for word in _prose(1, 9)])
+    assert personal_data.find(docs).filter(F.size("terms") > 0).count() == 0
+
+
 def test_random_strings_and_the_allow_list():
     # Made-up strings, none of them a real key.
     assert secret_scan.scan("a 9fK2mQ7xL1vB8nR4tY6wZ3 b")[1] == [("entropy", 2, 24)]
