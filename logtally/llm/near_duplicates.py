@@ -14,10 +14,13 @@ linked documents form groups.
    probability ``recall``.
 3. Nodes still large at the last of ``LEVELS`` hold one text in many versions.
    All their members are compared with the most central one, and the nodes
-   branch on, several tokens at a time, until they are small. So the work
-   stays in proportion to the members, however many versions there are.
+   branch on, several tokens at a time, until they are small. That brings most
+   versions together at little cost.
 4. Candidates are confirmed on the full sets: first the best one of each
    document, then only those that would still join two groups.
+5. Members of a large node that are still in different groups are compared
+   exhaustively on their full sets, a tile of the node at a time. Documents
+   that merely share a template can so be told from copies.
 
 Edge cases: a text with fewer than ``shingle`` words is one run; null, empty
 and blank texts have an empty set and are linked with nothing; ids are
@@ -45,6 +48,8 @@ LEVELS = 4
 #: Tokens that large nodes branch by at once below that.
 STRIDE = 3
 LEAF = 16
+#: Members of a large node on each side of a tile.
+TILE = 512
 #: Minwise tokens compared at a time, to bound memory for very long texts.
 _BLOCK = 1 << 14
 
@@ -135,8 +140,14 @@ def _alike(sets: DataFrame, pairs: DataFrame) -> DataFrame:
     return pairs.join(a, "a").join(b, "b").select(*pairs.columns, share.alias("alike"))
 
 
-def candidates(sets: DataFrame, trees: int, similarity: float, leaf: int = LEAF) -> DataFrame:
-    """Pairs ``a``, ``b`` of ``sets`` (``id``, ``tokens``) that are probably alike enough."""
+def candidates(
+    sets: DataFrame, trees: int, similarity: float, leaf: int = LEAF
+) -> tuple[DataFrame, DataFrame | None]:
+    """Pairs ``a``, ``b`` of ``sets`` (``id``, ``tokens``) that are probably alike enough.
+
+    And ``node`` and ``id`` of the members of large nodes, if there are any,
+    among which pairs can be missing.
+    """
     # Four standard deviations of the estimate below the threshold.
     least = similarity - 4 * math.sqrt(similarity * (1 - similarity) / (trees * LEVELS))
     paths = F.transform(
@@ -154,9 +165,10 @@ def candidates(sets: DataFrame, trees: int, similarity: float, leaf: int = LEAF)
     pairs = save(reduce(DataFrame.unionAll, found).distinct(), "pairs")
     close = [_alike(sets, pairs).filter(F.col("alike") >= least)]
 
-    large = nodes.join(sets, "id").select("node", "id", "tree", "tokens", "n")
+    members = None
     if not nodes.isEmpty():
-        large = save(large, "versions")
+        large = save(nodes.join(sets, "id").select("node", "id", "tree", "tokens", "n"), "versions")
+        members = large.select("node", "id")
         spokes = large.select("node", "id").join(_centres(large), "node").filter("a <> id")
         ends = [F.least("a", "id").alias("a"), F.greatest("a", "id").alias("b")]
         within = [spokes.select(*ends)]
@@ -170,7 +182,8 @@ def candidates(sets: DataFrame, trees: int, similarity: float, leaf: int = LEAF)
                 break
         versions = save(reduce(DataFrame.unionAll, within).distinct(), "version-pairs")
         close.append(_alike(sets, versions).filter(F.col("alike") >= least))
-    return save(reduce(DataFrame.unionAll, close).groupBy("a", "b").agg(F.max("alike").alias("alike")), "candidates")
+    pairs = reduce(DataFrame.unionAll, close).groupBy("a", "b").agg(F.max("alike").alias("alike"))
+    return save(pairs, "candidates"), members
 
 
 def _full_sets(docs: DataFrame, ids: DataFrame, shingle: int) -> DataFrame:
@@ -203,6 +216,69 @@ def _group_of(ids: Column, groups: DataFrame, pairs: DataFrame, name: str) -> Da
     )
 
 
+def linked(ids: np.ndarray, sets: list[np.ndarray], similarity: float) -> list[tuple[int, int]]:
+    """Pairs that connect all ``ids`` whose ``sets`` are linked, directly or through others."""
+    sizes = np.array([len(members) for members in sets])
+    _, member, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    owner, common = np.repeat(np.arange(len(sets)), sizes), counts > 1
+    place = np.cumsum(common) - 1
+    owner, member = owner[common[member]], place[member[common[member]]]
+    shared = np.zeros((len(sets), len(sets)), np.float32)
+    for start in range(0, int(common.sum()), _BLOCK // 4):
+        part = (member >= start) & (member < start + _BLOCK // 4)
+        has = np.zeros((len(sets), _BLOCK // 4), np.float32)
+        has[owner[part], member[part] - start] = 1
+        shared += has @ has.T
+    close = 100 * shared.astype(np.int64) >= round(100 * similarity) * (sizes[:, None] + sizes - shared.astype(np.int64))
+    seen, pairs = np.zeros(len(sets), bool), []
+    for first in range(len(sets)):
+        if not seen[first]:
+            group = new = np.arange(len(sets)) == first
+            while new.any():
+                new = close[new].any(axis=0) & ~group
+                group = group | new
+            seen |= group
+            pairs += [(int(ids[first]), int(other)) for other in ids[group] if other != ids[first]]
+    return pairs
+
+
+def _links_in_large_nodes(nodes: DataFrame, groups: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """Pairs ``a``, ``b`` that connect linked members of the same node, where ``groups`` don't yet.
+
+    Groups larger than a tile have blocks of their own, which never meet each other.
+    """
+    placed = save(_group_of(F.col("id"), groups, nodes, "group"), "node-groups")
+    sizes = save(placed.groupBy("node", "group").agg(F.count(F.lit(1)).alias("n")), "node-group-sizes")
+    small = F.col("n") <= TILE
+    rest = sizes.filter(small).groupBy("node").agg(F.sum("n").alias("n_rest"))
+    of_group = sizes.join(rest, "node", "left").select(
+        "node", "group", F.when(~small, F.col("group")).alias("own"),
+        F.ceil(F.when(small, F.col("n_rest")).otherwise(F.col("n")) / TILE).alias("blocks"),
+    )
+    members = save(
+        placed.join(of_group, ["node", "group"]).select(
+            "node", "id", "own", F.pmod(F.xxhash64("id"), F.col("blocks")).alias("block")
+        ),
+        "node-blocks",
+    )
+    block = F.struct("own", "block").alias("block")
+    blocks = members.select("node", block).distinct()
+    tiles = blocks.withColumnRenamed("block", "a").join(blocks.withColumnRenamed("block", "b"), "node").filter(
+        (F.col("a") <= F.col("b")) & ~F.coalesce(F.col("a.own") == F.col("b.own"), F.lit(False))
+    )
+    sides = tiles.select("node", F.struct("node", "a", "b").alias("tile"), F.explode(F.array_distinct(F.array("a", "b"))).alias("block"))
+    in_tiles = sides.join(members.select("node", "id", block), ["node", "block"]).select(
+        F.xxhash64("tile").alias("tile"), "id"
+    )
+
+    def compare(tile: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame(linked(tile["id"].to_numpy(), list(tile["members"]), similarity), columns=["a", "b"])
+
+    return save(
+        in_tiles.join(sets, "id").groupBy("tile").applyInPandas(compare, "a bigint, b bigint").distinct(), "node-links"
+    )
+
+
 def group_near_duplicates(
     docs: DataFrame, shingle: int = 5, similarity: float = 0.8, recall: float = 0.999
 ) -> DataFrame:
@@ -218,16 +294,19 @@ def group_near_duplicates(
         .agg(F.min("doc_id").alias("id"), F.first("tokens").alias("tokens")),
         "sets",
     )
-    pairs = candidates(firsts.select("id", "tokens"), trees, similarity)
-    ids = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
-    sets = _full_sets(docs, ids, shingle)
+    pairs, versions = candidates(firsts.select("id", "tokens"), trees, similarity)
+    ids = pairs.select(F.col("a").alias("id")).union(pairs.select("b"))
+    sets = _full_sets(docs, (ids.union(versions.select("id")) if versions is not None else ids).distinct(), shingle)
 
     best = pairs.groupBy("b").agg(F.max_by("a", F.struct("alike", -F.col("a"))).alias("a"))
     links = _confirmed(best, sets, similarity)
     groups = connected_components(links)
     apart = _group_of(F.col("b"), groups, _group_of(F.col("a"), groups, pairs, "of_a"), "of_b")
     more = _confirmed(apart.filter("of_a <> of_b").select("a", "b"), sets, similarity)
-    groups = connected_components(links.unionByName(more))
+    links = links.unionByName(more)
+    groups = connected_components(links)
+    if versions is not None:
+        groups = connected_components(links.unionByName(_links_in_large_nodes(versions, groups, sets, similarity)))
 
     grouped = firsts.select("set_id", "id").join(groups, "id", "left").select(
         "set_id", F.coalesce("component", "id").alias("component")

@@ -71,6 +71,16 @@ def test_near_duplicates_against_brute_force(spark):
     assert [row.component_id for row in got] == group
 
 
+def test_copies_are_found_among_documents_of_one_template(spark):
+    # All documents are 76% alike, and two of each pair 82%.
+    texts = []
+    for i in range(1200):
+        own = [f"pair{i // 2}x{k}" for k in range(16)] + [f"own{i}x{k}" for k in range(44)]
+        texts.append(" ".join([f"template{k}" for k in range(380)] + own))
+    got = near_duplicates.group_near_duplicates(_docs(spark, texts), shingle=1).orderBy("doc_id").collect()
+    assert [row.component_id for row in got] == [i - i % 2 for i in range(1200)]
+
+
 def test_components_of_a_long_chain_and_a_star(spark):
     edges = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 140)] + [(7, 7)]
     got = {r.id: r.component for r in connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}
