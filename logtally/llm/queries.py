@@ -2,17 +2,22 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logtally.llm import (
     decontamination,
+    hard_negatives,
     language,
     lines,
     mixing,
     near_duplicates,
     personal_data,
+    pieces,
     quality,
+    search,
     secret_scan,
     spans,
     toxicity,
@@ -130,3 +135,42 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
         spans.in_words(F.concat("entities", "terms"), personal_data.KINDS).alias("spans"),
         F.size("terms").cast("bigint").alias("n_terms"),
     )
+
+
+def encoded_documents(spark: SparkSession, folder: str, model: str | None = None) -> DataFrame:
+    """Encode every document with a SentencePiece model and decode it again; digests of both.
+
+    ``model`` is the path of the model file, by default ``piece_bpe_32k.model`` in
+    the folder that the environment variable ``TOKENIZER_DIR`` names.
+    """
+    with open(model or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
+        content = file.read()
+    docs = read_table(spark, folder, "documents")
+    encoded = docs.select("doc_id", pieces.encode(content)("text").alias("found")).select("doc_id", "found.*")
+    return encoded.select(
+        "doc_id",
+        F.size("ids").cast("bigint").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2(pieces.decode(content)("ids"), 256).alias("decoded_sha256"),
+        F.element_at("offsets", -1).alias("n_bytes"),
+    )
+
+
+def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that rank highest for each benchmark item."""
+    return search.search(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def hard_negatives_of_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows of other labels that are nearly as close to one row in a hundred as its nearest of the same label.
+
+    Components are rounded down to 256ths. One label in seven is moved on by
+    one, so that labels are not simply the clusters of the vectors.
+    """
+    finite = lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf"))
+    rows = read_table(spark, folder, "embeddings").filter(F.forall("embedding", finite)).select(
+        F.col("vec_id").alias("id"),
+        F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label")).alias("label"),
+        F.transform("embedding", lambda x: F.floor(256 * x.cast("double"))).alias("vector"),
+    )
+    return hard_negatives.mine(rows, F.col("id") % 100 == 0)
