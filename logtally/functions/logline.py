@@ -95,13 +95,27 @@ def method_of_request(request: Column) -> Column:
     return F.regexp_extract(request, METHOD_WORD_PATTERN, 1)
 
 
-# How a full stamp is written: day, time and the server's zone offset.
-STAMP_FORMAT = "dd/MMM/yyyy:HH:mm:ss Z"
+# A full stamp: the day, a time of day and the server's zone, at most 14 hours from UTC.
+STAMP_PATTERN = (
+    r"^[^:]*:([01]\d|2[0-3]):[0-5]\d:[0-5]\d [+-]((0\d|1[0-3])[0-5]\d|1400)\z"
+)
 
 
 def seconds_of_stamp(stamp: Column) -> Column:
     """The stamp as seconds since the epoch, zone applied; null if unreadable."""
-    return F.unix_timestamp(F.try_to_timestamp(stamp, F.lit(STAMP_FORMAT)))
+    # The time and zone are the last 14 characters: HH:mm:ss +hhmm.
+    part = lambda start, length=2: F.substring(F.right(stamp, F.lit(14)), start, length).try_cast("bigint")
+    offset = part(11) * 3600 + part(13) * 60
+    offset = F.when(F.substring(F.right(stamp, F.lit(5)), 1, 1) == "-", -offset).otherwise(offset)
+    days = F.unix_date(day_of_label(day_label_of_stamp(stamp))).cast("bigint")
+    seconds = days * 86400 + part(1) * 3600 + part(4) * 60 + part(7) - offset
+    return F.when(stamp.rlike(STAMP_PATTERN), seconds)
+
+
+def utc_time(seconds: str | Column) -> Column:
+    """Seconds since the epoch as a UTC date and time without zone, whatever the session's zone."""
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return epoch + F.make_dt_interval(secs=_col(seconds).cast("decimal(18,6)"))
 
 
 def bytes_of_token(token: Column) -> Column:

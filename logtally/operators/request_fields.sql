@@ -16,5 +16,9 @@ SELECT file_name, line_no, value, is_valid, host,
        CASE WHEN is_valid THEN trim(regexp_replace(regexp_replace(g.request, '^[A-Z]+[ \t\r\n\v\f]+', ''),
                                                    '[ \t\r\n\v\f]+HTTP/[0-9](\.[0-9])?$', ''), ' ') END AS url,
        CASE WHEN is_valid THEN TRY_CAST(g.status AS INTEGER) END AS status,
-       CASE WHEN is_valid AND regexp_full_match(g.bytes, '[+-]?[0-9]+') THEN TRY_CAST(g.bytes AS BIGINT) END AS bytes
+       CASE WHEN is_valid AND regexp_full_match(g.bytes, '[+-]?[0-9]+') THEN TRY_CAST(g.bytes AS BIGINT) END AS bytes,
+       -- The moment in UTC, for full stamps of real days with a zone of at most 14 hours.
+       CASE WHEN is_valid AND regexp_full_match(g.stamp, '[^:]*:([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9] [+-]((0[0-9]|1[0-3])[0-5][0-9]|1400)')
+            THEN try_strptime(split_part(g.stamp, ':', 1), '%d/%b/%Y') + CAST(left(right(g.stamp, 14), 8) AS INTERVAL)
+                 - CAST(right(g.stamp, 5)[1] || '1' AS INTEGER) * CAST(right(g.stamp, 4)[1:2] || ':' || right(g.stamp, 2) || ':00' AS INTERVAL) END AS moment
 FROM matched

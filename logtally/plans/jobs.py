@@ -13,8 +13,18 @@ import time
 
 from pyspark.sql import DataFrame, SparkSession
 
-from logtally.operators import approx, registry, requests, traffic, words
-from logtally.plans import ingest, report
+from logtally.operators import (
+    anomalies,
+    approx,
+    deliveries,
+    pages,
+    registry,
+    requests,
+    traffic,
+    visits,
+    words,
+)
+from logtally.plans import ingest, report, resent_files
 from logtally.session import save_checkpoint, scratch_dir
 from logtally.sources import tables
 
@@ -164,6 +174,39 @@ def session_counts(spark: SparkSession, folder: str) -> DataFrame:
     return traffic.session_counts(request_details(spark, folder))
 
 
+def broken_pages(spark: SparkSession, folder: str) -> DataFrame:
+    return pages.broken_pages(request_details(spark, folder))
+
+
+def broken_folders(spark: SparkSession, folder: str) -> DataFrame:
+    return pages.broken_folders(request_table(spark, folder))
+
+
+def entry_exit_pages(spark: SparkSession, folder: str) -> DataFrame:
+    return visits.entry_exit_pages(request_details(spark, folder))
+
+
+def host_retention_by_week(spark: SparkSession, folder: str) -> DataFrame:
+    return visits.host_retention_by_week(request_table(spark, folder))
+
+
+def request_gaps_by_host(spark: SparkSession, folder: str) -> DataFrame:
+    return visits.request_gaps_by_host(request_details(spark, folder))
+
+
+def traffic_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    return anomalies.traffic_anomalies(request_details(spark, folder))
+
+
+def delivery_calendar(spark: SparkSession, folder: str) -> DataFrame:
+    return deliveries.delivery_calendar(tables.log_files(spark, folder), tables.log_lines(spark, folder))
+
+
+def resent_file_cleanup(spark: SparkSession, folder: str) -> DataFrame:
+    """Write a fresh request table without files sent twice; return what became of each file."""
+    return resent_files.write_requests_once(tables.log_lines(spark, folder), scratch_dir(spark, "requests"))
+
+
 def file_line_counts(spark: SparkSession, folder: str) -> DataFrame:
     return traffic.file_line_counts(request_table(spark, folder))
 

@@ -66,7 +66,15 @@ def _newest_snapshot(spark: SparkSession, sink: str, upto: int | None = None) ->
     return max(found) if found else None
 
 
-def _write_changes(sink: str, schema: str, keys: Sequence[str], snapshot_every: int, after_batch):
+def change_writer(
+    sink: str,
+    schema: str,
+    keys: Sequence[str],
+    snapshot_every: int,
+    after_batch: Callable[[], None] | None = None,
+) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function that logs each batch's changed rows to ``sink``."""
+
     def write(changes: DataFrame, batch_id: int) -> None:
         changes.write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}")
         if snapshot_every and (batch_id + 1) % snapshot_every == 0:
@@ -103,7 +111,7 @@ def start_running_aggregate(
     grouped = rows.groupBy(*keys).agg(*aggregates)
     return (
         grouped.writeStream.outputMode("update")
-        .foreachBatch(_write_changes(sink, _ddl(grouped), keys, snapshot_every, after_batch))
+        .foreachBatch(change_writer(sink, _ddl(grouped), keys, snapshot_every, after_batch))
         .option("checkpointLocation", checkpoint)
         .trigger(**(trigger or {"availableNow": True}))
         .start()
