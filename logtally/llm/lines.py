@@ -9,31 +9,28 @@ two similar sets must share some of the first few (the prefix). Sets that do
 are candidates unless their sizes, the places of the shared words, or 64-bit
 parities of their members show that they differ too much; what is left is
 verified on the words themselves.
-The earliest set of each frequent word is compared with the others first,
-which settles the many versions of a common line without pairing them with
-each other.
-
-Edge cases: lines with fewer than ``min_words`` different words are left
-alone, as short lines recur in any text; so are null and blank texts; a text
-is cut at line feeds only; ids are expected to be unique.
+Each set first meets only the earliest one with the same prefix word. That
+settles most versions of a line without pairing them with each other; the
+sets still open then meet all others.
+
+Edge cases: lines without a word stay, as do null and blank texts; with
+``min_words`` lines of fewer different words are left alone too. A text is cut at
+line feeds only; a very long line is one large set. ids are expected to be
+unique. Empty tables give no rows; other columns are passed on unchanged.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logtally.llm.storage import broadcast_if_small, save
+from logtally.llm.storage import broadcast_if_small, save, save_result
 from logtally.llm.text import bind, words
 
 #: So many of the commonest words are ordered by their counts, behind all others.
 RANKED = 1 << 14
 #: Places in the table that says how common a word is; words that share one only lose their exact order.
 BUCKETS = 1 << 17
-#: A word in the prefixes of so many sets can belong to a line in very many versions.
-FREQUENT = 512
 
 
 def _lines(docs: DataFrame) -> DataFrame:
@@ -93,7 +90,11 @@ def _described(docs: DataFrame, similarity: float, min_words: int) -> DataFrame:
                 F.aggregate(
                     ids, F.lit(0).cast("bigint"), lambda parity, word: parity.bitwiseXOR(_one_bit(word))
                 ).alias("parity"),
-                F.slice(ids, 1, F.size(ids) - F.floor((F.size(ids) * percent + 99) / 100).cast("int") + 1).alias("prefix"),
+                F.transform(
+                    F.slice(ids, 1, F.size(ids) - F.floor((F.size(ids) * percent + 99) / 100).cast("int") + 1),
+                    # Four bytes of a word do to bring sets together: a clash only adds a candidate.
+                    lambda word: F.hash(word),
+                ).alias("prefix"),
             ),
         )
 
@@ -151,60 +152,50 @@ def _later_matches(docs: DataFrame, pairs: DataFrame, similarity: float) -> Data
     return save(matches.select("b.*").distinct(), "later-matches")
 
 
-def repeated_lines(docs: DataFrame, similarity: float = 0.8, min_words: int = 5) -> DataFrame:
-    """``doc_id`` and ``line_no`` (from 0) of every line that an earlier line matches."""
+def _find_repeated(docs: DataFrame, similarity: float, min_words: int) -> DataFrame:
     described = _described(docs, similarity, min_words)
     fields = ["doc_id", "line_no", "size", "parity"]
+    place = ["doc_id", "line_no"]
     firsts = save(
         described.groupBy("set_id").agg(F.min(F.struct(*fields, "prefix")).alias("first")).select("first.*"),
         "first-lines",
     )
+    copies = described.select(*place).join(firsts.select(*place), place, "left_anti")
 
     def entries(lines: DataFrame) -> DataFrame:
-        # Four bytes of a word do to bring sets together: a clash only adds a candidate.
-        return lines.select(F.posexplode("prefix").alias("place", "ranked"), *fields).select(
-            F.hash("ranked").alias("word"), "place", *fields
-        )
+        return lines.select(F.posexplode("prefix").alias("place", "word"), *fields)
 
     at = lambda side: F.struct(f"{side}.doc_id", f"{side}.line_no")
     matching = (F.col("a.word") == F.col("b.word")) & (at("a") < at("b")) & _may_match(similarity)
     pair = [at("a").alias("a"), at("b").alias("b")]
 
-    counts = entries(firsts).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
-    often = save(counts.filter(F.col("n") >= FREQUENT).select("word"), "frequent-words")
-    frequent = entries(firsts).join(broadcast_if_small(often), "word")
     earliest = save(
-        frequent.groupBy("word").agg(F.min(F.struct(*fields, "place")).alias("first")).select("word", "first.*"),
+        entries(firsts).groupBy("word").agg(F.min(F.struct(*fields, "place")).alias("first"), F.count(F.lit(1)).alias("n"))
+        .filter("n > 1").select("word", "first.*"),
         "earliest-lines",
     )
-    versions = broadcast_if_small(earliest).alias("a").join(frequent.alias("b"), matching).select(*pair).distinct()
+    versions = earliest.alias("a").join(entries(firsts).alias("b"), matching).select(*pair).distinct()
     settled = _later_matches(docs, versions, similarity)
 
-    open_lines = firsts.join(settled, ["doc_id", "line_no"], "left_anti")
-    settled_lines = firsts.join(settled, ["doc_id", "line_no"], "left_semi")
-    # Both joins read the same shuffled entries of open lines; settled lines never meet each other.
-    later = entries(open_lines).alias("b")
+    open_lines = save(firsts.join(settled, place, "left_anti"), "open-lines")
     sharing = (
-        reduce(
-            DataFrame.unionAll,
-            [
-                entries(lines).alias("a").join(later, matching).select(*pair, _least_shared(similarity).alias("least"))
-                for lines in (open_lines, settled_lines)
-            ],
-        )
+        entries(firsts).alias("a").join(entries(open_lines).alias("b"), matching)
+        .select(*pair, _least_shared(similarity).alias("least"))
         .groupBy("a", "b").agg(F.count(F.lit(1)).alias("shared"), F.max("least").alias("least"))
         .filter("shared >= least").select("a", "b")
     )
-    more = _later_matches(docs, sharing, similarity)
+    return copies.unionAll(settled).unionAll(_later_matches(docs, sharing, similarity))
+
 
-    kept = open_lines.join(more, ["doc_id", "line_no"], "left_anti").select("doc_id", "line_no")
-    return described.select("doc_id", "line_no").join(kept, ["doc_id", "line_no"], "left_anti")
+def repeated_lines(docs: DataFrame, similarity: float = 0.8, min_words: int = 1) -> DataFrame:
+    """``doc_id`` and ``line_no`` (from 0) of every line that an earlier line matches."""
+    return save_result(docs.sparkSession, lambda: _find_repeated(docs, similarity, min_words), "repeated-lines")
 
 
-def without_repeated_lines(docs: DataFrame, similarity: float = 0.8, min_words: int = 5) -> DataFrame:
+def without_repeated_lines(docs: DataFrame, similarity: float = 0.8, min_words: int = 1) -> DataFrame:
     """``docs`` with such lines cut from ``text``, and ``removed``, their numbers (null if none)."""
     repeated = repeated_lines(docs, similarity, min_words)
-    removed = save(repeated.groupBy("doc_id").agg(F.sort_array(F.collect_list("line_no")).alias("removed")), "removed")
+    removed = repeated.groupBy("doc_id").agg(F.sort_array(F.collect_list("line_no")).alias("removed"))
     kept = F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains("removed", i))
     text = F.when(F.col("removed").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
     return docs.drop("removed").join(removed, "doc_id", "left").withColumn("text", text)

@@ -41,7 +41,7 @@ from xxhash import xxh3_128_digest
 
 from logtally.llm.components import connected_components
 from logtally.llm.hashing import running_hashes, word_hashes
-from logtally.llm.storage import save
+from logtally.llm.storage import save, save_result
 
 #: Branchings that keep a pair at the threshold together often enough.
 LEVELS = 4
@@ -286,6 +286,10 @@ def group_near_duplicates(
 
     One row for each document; ``kept`` marks the one that stays of each group.
     """
+    return save_result(docs.sparkSession, lambda: _grouped(docs, shingle, similarity, recall), "near-duplicates")
+
+
+def _grouped(docs: DataFrame, shingle: int, similarity: float, recall: float) -> DataFrame:
     trees = tree_count(similarity, recall)
     described = profiles(docs, shingle, trees)
     firsts = save(

@@ -18,17 +18,22 @@ import codecs
 import math
 import re
 import struct
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from heapq import heappop, heappush
 from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 MARK = "▁"
-#: Cuts remembered by one worker (some 200 MB at most), and the longest that are.
-REMEMBERED, LONGEST = 500_000, 64
+#: Cuts remembered by one worker (some 80 MB at most), and the longest that are.
+REMEMBERED, LONGEST = 250_000, 64
+#: Bytes of text, or pieces, that a worker turns into one batch of rows.
+PORTION = 1 << 21
 
 _NORMAL, _BYTE = 1, 6
 _LENGTH_BITS = 32
@@ -222,7 +227,7 @@ class Model:
         cuts = [normal] if self.crossing else re.findall(f"{MARK}+[^{MARK}]*|[^{MARK}]+", normal)
         both = np.fromiter(chain.from_iterable(map(self.remembered.__getitem__, cuts)), np.int64)
         ends = np.cumsum(both >> _LENGTH_BITS)
-        return (both & 0xFFFFFFFF).astype(np.int32), starts[np.concatenate([[0], ends]).astype(np.int64)]
+        return (both & 0xFFFFFFFF).astype(np.int32), starts[np.append(0, ends)].astype(np.int32)
 
     def decode(self, ids: np.ndarray) -> str:
         """The text that ids spell; bytes that are no character become U+FFFD."""
@@ -259,37 +264,60 @@ def _load(content: bytes) -> Model:
     return _loaded[content]
 
 
-def _lists(parts: list[np.ndarray], kind: pa.DataType) -> pa.ListArray:
-    offsets = np.concatenate([[0], np.cumsum([len(part) for part in parts])]).astype(np.int32)
-    return pa.ListArray.from_arrays(offsets, pa.array(np.concatenate([np.empty(0, np.int64), *parts]), kind, safe=False))
+def _lists(parts: list[np.ndarray]) -> pa.ListArray:
+    ends = np.cumsum([0] + [len(part) for part in parts], dtype=np.int32)
+    return pa.ListArray.from_arrays(ends, np.concatenate(parts))
 
 
-def encode(content: bytes):
-    """A column function: a text's ``ids`` and the ``offsets`` in its UTF-8 bytes between its pieces.
+def _portions(sizes: Iterable[int]) -> Iterator[slice]:
+    """Neighbouring rows that together reach ``PORTION``; a larger row stands alone or ends its portion."""
+    start = total = end = 0
+    for end, size in enumerate(sizes, 1):
+        total += size
+        if total >= PORTION:
+            yield slice(start, end)
+            start, total = end, 0
+    if end > start:
+        yield slice(start, end)
 
-    ``content`` is the model file. ``offsets`` has one entry more than ``ids``.
+
+def encode(docs: DataFrame, content: bytes) -> DataFrame:
+    """``doc_id``, the ``ids`` of the text's pieces, and ``offsets``, the bytes between them.
+
+    ``content`` is the model file. Piece ``i`` covers the UTF-8 bytes of the text
+    from ``offsets[i]`` to ``offsets[i + 1]``.
     """
 
-    @F.arrow_udf("struct<ids: array<int>, offsets: array<bigint>>")
-    def encode_texts(texts: pa.Array) -> pa.Array:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = _load(content)
-        found = [model.encode(text or "") for text in texts.to_pylist()]
-        return pa.StructArray.from_arrays(
-            [_lists([ids for ids, _ in found], pa.int32()), _lists([offsets for _, offsets in found], pa.int64())],
-            names=["ids", "offsets"],
-        )
+        for batch in batches:
+            texts = batch.column("text")
+            for rows in _portions(pc.fill_null(pc.binary_length(texts), 0).to_pylist()):
+                size = rows.stop - rows.start
+                found = [model.encode(text or "") for text in texts.slice(rows.start, size).to_pylist()]
+                yield pa.record_batch(
+                    [batch.column("doc_id").slice(rows.start, size), *(_lists(list(parts)) for parts in zip(*found))],
+                    names=["doc_id", "ids", "offsets"],
+                )
 
-    return encode_texts
+    return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(
+        run, "doc_id bigint, ids array<int>, offsets array<int>"
+    )
 
 
-def decode(content: bytes):
-    """A column function: the text that an array of ids spells; null gives an empty text."""
+def decode(encoded: DataFrame, content: bytes) -> DataFrame:
+    """``encoded`` with ``decoded``, the text that its ``ids`` spell; null ids give an empty text."""
 
-    @F.arrow_udf("string")
-    def decode_ids(ids: pa.Array) -> pa.Array:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = _load(content)
-        flat = ids.flatten().to_numpy(zero_copy_only=False)
-        ends = np.cumsum(ids.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))
-        return pa.array([model.decode(part) for part in np.split(flat, ends[:-1])] if len(ids) else [], pa.string())
-
-    return decode_ids
+        for batch in batches:
+            ids = batch.column("ids")
+            for rows in _portions(pc.fill_null(pc.list_value_length(ids), 0).to_pylist()):
+                part = batch.slice(rows.start, rows.stop - rows.start)
+                texts = [
+                    model.decode(row.values.to_numpy()) if row.is_valid else "" for row in part.column("ids")
+                ]
+                yield pa.record_batch([*part.columns, pa.array(texts, pa.string())], names=[*part.schema.names, "decoded"])
+
+    kept = encoded.drop("decoded")
+    return kept.mapInArrow(run, StructType([*kept.schema.fields, StructField("decoded", StringType())]))

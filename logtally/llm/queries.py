@@ -145,14 +145,14 @@ def encoded_documents(spark: SparkSession, folder: str, model: str | None = None
     """
     with open(model or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
         content = file.read()
-    docs = read_table(spark, folder, "documents")
-    encoded = docs.select("doc_id", pieces.encode(content)("text").alias("found")).select("doc_id", "found.*")
-    return encoded.select(
+    encoded = pieces.encode(read_table(spark, folder, "documents"), content)
+    found = pieces.decode(encoded.select("doc_id", "ids", F.element_at("offsets", -1).alias("n_bytes")), content)
+    return found.select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2(pieces.decode(content)("ids"), 256).alias("decoded_sha256"),
-        F.element_at("offsets", -1).alias("n_bytes"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+        F.col("n_bytes").cast("bigint").alias("n_bytes"),
     )
 
 

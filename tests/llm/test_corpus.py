@@ -100,7 +100,7 @@ def test_repeated_lines_against_brute_force(spark):
     for doc_id, text in enumerate(texts):
         for line_no, line in enumerate(text.split("\n")):
             words = set(line.split())
-            if len(words) >= 5:
+            if words:
                 if any(100 * len(words & other) >= 80 * len(words | other) for other in earlier):
                     want.add((doc_id, line_no))
                 earlier.append(words)
