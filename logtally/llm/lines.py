@@ -6,7 +6,7 @@ Jaccard similarity of at least ``similarity``; the first one stays.
 
 Equal sets are one from the start. Words are ordered from rare to common, so
 two similar sets must share some of the first few (the prefix). Sets that do
-are candidates unless their sizes, the places of the shared words, or 64-bit
+are candidates unless their sizes, the places of the shared words, or 128-bit
 parities of their members show that they differ too much; what is left is
 verified on the words themselves.
 Each set first meets only the earliest one with the same prefix word. That
@@ -65,12 +65,16 @@ def _rarity(docs: DataFrame) -> Column:
     return F.split(F.lit(",".join(common)), ",").cast("array<bigint>")
 
 
-def _one_bit(word: Column) -> Column:
-    return F.call_function("shiftleft", F.lit(1).cast("bigint"), word.bitwiseAND(F.lit(63)).cast("int"))
+def _parity(words: Column, half: int) -> Column:
+    """One half of a 128-bit parity: for each bit, whether an odd number of words falls on it."""
+    one, none = (F.lit(bit).cast("bigint") for bit in (1, 0))
+    bit = lambda word: F.call_function("shiftleft", one, word.bitwiseAND(F.lit(63)).cast("int"))
+    mine = lambda word: word.bitwiseAND(F.lit(64)) == 64 * half
+    return F.aggregate(words, none, lambda parity, word: parity.bitwiseXOR(F.when(mine(word), bit(word)).otherwise(none)))
 
 
 def _described(docs: DataFrame, similarity: float, min_words: int) -> DataFrame:
-    """``doc_id, line_no, set_id, size, parity, prefix`` of every line long enough."""
+    """``doc_id, line_no, set_id, size, parity, parity_2, prefix`` of every line long enough."""
     percent = round(100 * similarity)
     common = _rarity(docs)
 
@@ -87,9 +91,8 @@ def _described(docs: DataFrame, similarity: float, min_words: int) -> DataFrame:
             lambda ids: F.struct(
                 F.xxhash64(ids).alias("set_id"),
                 F.size(ids).alias("size"),
-                F.aggregate(
-                    ids, F.lit(0).cast("bigint"), lambda parity, word: parity.bitwiseXOR(_one_bit(word))
-                ).alias("parity"),
+                _parity(ids, 0).alias("parity"),
+                _parity(ids, 1).alias("parity_2"),
                 F.transform(
                     F.slice(ids, 1, F.size(ids) - F.floor((F.size(ids) * percent + 99) / 100).cast("int") + 1),
                     # Four bytes of a word do to bring sets together: a clash only adds a candidate.
@@ -115,7 +118,7 @@ def _may_match(similarity: float) -> Column:
     shared = F.least("a.place", "b.place") + F.least(
         F.col("a.size") - F.col("a.place"), F.col("b.size") - F.col("b.place")
     )
-    differ = F.bit_count(F.col("a.parity").bitwiseXOR(F.col("b.parity")))
+    differ = sum(F.bit_count(F.col(f"a.{half}").bitwiseXOR(F.col(f"b.{half}"))) for half in ("parity", "parity_2"))
     return (
         (100 * smaller >= percent * larger)
         & (shared * (100 + percent) >= percent * sizes)
@@ -154,7 +157,7 @@ def _later_matches(docs: DataFrame, pairs: DataFrame, similarity: float) -> Data
 
 def _find_repeated(docs: DataFrame, similarity: float, min_words: int) -> DataFrame:
     described = _described(docs, similarity, min_words)
-    fields = ["doc_id", "line_no", "size", "parity"]
+    fields = ["doc_id", "line_no", "size", "parity", "parity_2"]
     place = ["doc_id", "line_no"]
     firsts = save(
         described.groupBy("set_id").agg(F.min(F.struct(*fields, "prefix")).alias("first")).select("first.*"),
@@ -162,8 +165,8 @@ def _find_repeated(docs: DataFrame, similarity: float, min_words: int) -> DataFr
     )
     copies = described.select(*place).join(firsts.select(*place), place, "left_anti")
 
-    def entries(lines: DataFrame) -> DataFrame:
-        return lines.select(F.posexplode("prefix").alias("place", "word"), *fields)
+    def entries(lines: DataFrame, *more: str) -> DataFrame:
+        return lines.select(F.posexplode("prefix").alias("place", "word"), *fields, *more)
 
     at = lambda side: F.struct(f"{side}.doc_id", f"{side}.line_no")
     matching = (F.col("a.word") == F.col("b.word")) & (at("a") < at("b")) & _may_match(similarity)
@@ -177,9 +180,12 @@ def _find_repeated(docs: DataFrame, similarity: float, min_words: int) -> DataFr
     versions = earliest.alias("a").join(entries(firsts).alias("b"), matching).select(*pair).distinct()
     settled = _later_matches(docs, versions, similarity)
 
-    open_lines = save(firsts.join(settled, place, "left_anti"), "open-lines")
+    # Both sides are the same plan, so Spark shuffles it once; a plain filter on one side would part them.
+    is_open = F.coalesce("is_open", F.lit(1)).alias("is_open")
+    marked = firsts.join(settled.withColumn("is_open", F.lit(0)), place, "left").select(*firsts.columns, is_open)
+    b_is_open = (F.col("a.is_open") + 1) * F.col("b.is_open") > 0
     sharing = (
-        entries(firsts).alias("a").join(entries(open_lines).alias("b"), matching)
+        entries(marked, "is_open").alias("a").join(entries(marked, "is_open").alias("b"), matching & b_is_open)
         .select(*pair, _least_shared(similarity).alias("least"))
         .groupBy("a", "b").agg(F.count(F.lit(1)).alias("shared"), F.max("least").alias("least"))
         .filter("shared >= least").select("a", "b")
