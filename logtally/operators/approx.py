@@ -3,15 +3,8 @@
 Distinct counts use Spark's HyperLogLog++ (``approx_count_distinct``),
 whose state is a few kilobytes per group whatever the input size.
 
-The most frequent 404 URLs come from Misra-Gries heavy-hitter summaries:
-each partition keeps at most ``counters`` URL counters (after every Arrow
-batch it adds the batch's counts, subtracts the (counters+1)-th largest
-count and keeps what stays positive), so a task never holds more than
-``counters`` plus one batch. The partition summaries are then merged by
-adding counters per URL in an ordinary distributed ``groupBy``. Each
-subtraction removes at least (counters+1) times its amount from the
-total, so every merged estimate undercounts its URL by at most
-T / (counters + 1), T being the number of 404 lines.
+The most frequent 404 URLs come from Spark's ``approx_top_k`` sketch: a bounded
+number of counters for each partition, merged into one sketch.
 """
 
 from __future__ import annotations
