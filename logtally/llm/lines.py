@@ -9,9 +9,10 @@ two similar sets must share some of the first few (the prefix). Sets that do
 are candidates unless their sizes, the places of the shared words, or 128-bit
 parities of their members show that they differ too much; what is left is
 verified on the words themselves.
-Each set first meets only the earliest one with the same prefix word. That
-settles most versions of a line without pairing them with each other; the
-sets still open then meet all others.
+Each set first meets only the earliest one with the same prefix word, then, if
+still open, the earliest of the rest, and so on for ``ROUNDS`` rounds. That settles
+most versions of a line without pairing them with each other; the sets still
+open then meet all others.
 
 Edge cases: lines without a word stay, as do null and blank texts; with
 ``min_words`` lines of fewer different words are left alone too. A text is cut at
@@ -31,6 +32,8 @@ from logtally.llm.text import bind, words
 RANKED = 1 << 14
 #: Places in the table that says how common a word is; words that share one only lose their exact order.
 BUCKETS = 1 << 17
+#: How often sets meet the earliest one with the same prefix word before they meet all others.
+ROUNDS = 3
 
 
 def _lines(docs: DataFrame) -> DataFrame:
@@ -172,13 +175,19 @@ def _find_repeated(docs: DataFrame, similarity: float, min_words: int) -> DataFr
     matching = (F.col("a.word") == F.col("b.word")) & (at("a") < at("b")) & _may_match(similarity)
     pair = [at("a").alias("a"), at("b").alias("b")]
 
-    earliest = save(
-        entries(firsts).groupBy("word").agg(F.min(F.struct(*fields, "place")).alias("first"), F.count(F.lit(1)).alias("n"))
-        .filter("n > 1").select("word", "first.*"),
-        "earliest-lines",
-    )
-    versions = earliest.alias("a").join(entries(firsts).alias("b"), matching).select(*pair).distinct()
-    settled = _later_matches(docs, versions, similarity)
+    settled, still_open, unused = None, firsts, firsts
+    for _ in range(ROUNDS):
+        earliest = save(
+            entries(unused).groupBy("word").agg(F.min(F.struct(*fields, "place")).alias("first"))
+            .select("word", "first.*"),
+            "earliest-lines",
+        )
+        versions = earliest.alias("a").join(entries(still_open).alias("b"), matching).select(*pair).distinct()
+        found = _later_matches(docs, versions, similarity)
+        settled = found if settled is None else save(settled.unionAll(found), "settled-lines")
+        still_open = firsts.join(settled, place, "left_anti")
+        # The next round gathers the versions of other lines than these.
+        unused = unused.join(found.unionAll(earliest.select(*place)), place, "left_anti")
 
     # Both sides are the same plan, so Spark shuffles it once; a plain filter on one side would part them.
     is_open = F.coalesce("is_open", F.lit(1)).alias("is_open")
