@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from logtally.operators.registry import merge_notices
+from logtally.operators.traffic import NOT_FOUND, valid
 from logtally.session import save_checkpoint
 
 
@@ -41,6 +42,38 @@ def delivery_calendar(notices: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
+def report_revisions(notices: DataFrame, requests: DataFrame) -> DataFrame:
+    """How each day's figures grew with every delivery that brought lines of it.
+
+    One row per ``day`` and ``delivered_on``: ``n_requests, n_hosts,
+    n_not_found, total_bytes`` over all lines of the day delivered by then, and
+    ``is_final`` in the day's last row. A file counts from its first notice on;
+    files without a notice play no part. A host adds to a day once, with the
+    delivery that first brought it, so days need no distinct count per revision.
+    """
+    landed = merge_notices(None, notices).select("file_name", F.to_date("first_delivered_at").alias("delivered_on"))
+    sums = ["n_requests", "n_not_found", "total_bytes"]
+    by_file = valid(requests).filter(F.col("day").isNotNull()).groupBy("file_name", "day", "host").agg(
+        F.count(F.lit(1)).alias("n_requests"),
+        F.count_if(F.col("status") == NOT_FOUND).alias("n_not_found"),
+        F.coalesce(F.sum("bytes"), F.lit(0).cast("bigint")).alias("total_bytes"),
+    )
+    hosts = by_file.join(landed, "file_name").groupBy("day", "host", "delivered_on").agg(
+        *[F.sum(name).alias(name) for name in sums]
+    )
+    earlier = F.lag("delivered_on").over(Window.partitionBy("day", "host").orderBy("delivered_on"))
+    added = hosts.withColumn("is_new", earlier.isNull()).groupBy("day", "delivered_on").agg(
+        *[F.sum(name).alias(name) for name in sums], F.count_if("is_new").alias("n_hosts")
+    )
+    in_order = Window.partitionBy("day").orderBy("delivered_on")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return added.select(
+        "day", "delivered_on",
+        *[F.sum(name).over(so_far).alias(name) for name in ("n_requests", "n_hosts", "n_not_found", "total_bytes")],
+        F.lead("delivered_on").over(in_order).isNull().alias("is_final"),
+    )
+
+
 def _keyed(lines: DataFrame) -> DataFrame:
     """Each line's file with a hash of its number and text."""
     return lines.select("file_name", F.xxhash64("line_no", "value").alias("line"))

@@ -9,6 +9,7 @@ each answer needs.
 
 from __future__ import annotations
 
+import secrets
 import time
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,13 +19,14 @@ from logtally.operators import (
     approx,
     deliveries,
     pages,
+    redirects,
     registry,
     requests,
     traffic,
     visits,
     words,
 )
-from logtally.plans import ingest, report, resent_files
+from logtally.plans import ingest, release, report, resent_files
 from logtally.session import save_checkpoint, scratch_dir
 from logtally.sources import tables
 
@@ -182,6 +184,10 @@ def broken_folders(spark: SparkSession, folder: str) -> DataFrame:
     return pages.broken_folders(request_table(spark, folder))
 
 
+def redirect_map(spark: SparkSession, folder: str) -> DataFrame:
+    return redirects.redirect_map(request_details(spark, folder))
+
+
 def entry_exit_pages(spark: SparkSession, folder: str) -> DataFrame:
     return visits.entry_exit_pages(request_details(spark, folder))
 
@@ -202,6 +208,19 @@ def delivery_calendar(spark: SparkSession, folder: str) -> DataFrame:
     return deliveries.delivery_calendar(tables.log_files(spark, folder), tables.log_lines(spark, folder))
 
 
+def report_revisions(spark: SparkSession, folder: str) -> DataFrame:
+    return deliveries.report_revisions(tables.log_files(spark, folder), request_table(spark, folder))
+
+
+def log_release(spark: SparkSession, folder: str, key: bytes | None = None) -> DataFrame:
+    """Write log files without hosts and users to a fresh folder; return their lines.
+
+    Without a ``key`` each run draws its own, so releases can't be linked.
+    """
+    key = key or secrets.token_bytes(32)
+    return release.write_release(tables.log_lines(spark, folder), scratch_dir(spark, "released-logs"), key)
+
+
 def resent_file_cleanup(spark: SparkSession, folder: str) -> DataFrame:
     """Write a fresh request table without files sent twice; return what became of each file."""
     return resent_files.write_requests_once(tables.log_lines(spark, folder), scratch_dir(spark, "requests"))

@@ -3,15 +3,16 @@
 from __future__ import annotations
 
 import datetime
+import hmac
 import random
 
 import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-from logtally.operators import anomalies, deliveries, pages, visits
+from logtally.operators import anomalies, deliveries, pages, redirects, visits
 from logtally.operators.requests import parse_requests
-from logtally.plans import ingest, resent_files
+from logtally.plans import ingest, release, report, resent_files
 from logtally.reference_sql import reference_sql
 from logtally.streaming import alerts, sources
 
@@ -219,3 +220,90 @@ def test_one_alert_in_the_batch_that_reaches_the_threshold(spark, workdir, order
     at = datetime.datetime(2025, 7, 1, 10)
     assert [(row.url, row.hour_start, row.batch_id) for row in raised] == [("/dead", at, 1 if order == 1 else 2)]
     assert [tuple(row) for row in alerts.read_dead_link_hours(spark, sink).collect()] == [("/dead", at, 7)]
+
+
+def test_redirects_lead_to_the_live_page_of_the_same_name_spelled_most_alike(spark):
+    values = [
+        _line("/old/Guide.html", 404), _line("/old/Guide.html?x=1", 404),  # one page, never worked
+        _line("/new/guide.htm"), _line("/very/far/away/guide.html"), _line("/new/guides.html"),
+        _line("/a/tie", 404), _line("/b/tie"), _line("/c/tie"), _line("/c/tie"), _line("/d/tie"), _line("/d/tie"),
+        _line("/gone", 404), _line("/folder/", 404), _line("/other/"),
+        _line("/moved/page", 200, "01/Jul/2025:10:00:00 +0000"),
+        _line("/moved/page", 404, "01/Jul/2025:10:00:01 +0000"),
+        _line("/moved/page", 404, "01/Jul/2025:09:00:00 +0000"),
+    ]
+    found = redirects.redirect_map(_details(spark, values)).collect()
+    assert sorted(map(tuple, found), key=str) == [
+        ("/a/tie", 1, "/c/tie"),
+        ("/folder/", 1, None),
+        ("/gone", 1, None),
+        ("/moved/page", 1, None),
+        ("/old/Guide.html", 2, "/new/guide.htm"),
+    ]
+    assert redirects.redirect_map(_details(spark, [])).count() == 0
+
+
+def _edits(a, b):
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        last, row[0] = row[0], i
+        for j, y in enumerate(b, 1):
+            last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
+    return row[-1]
+
+
+def test_nearest_pages_equal_a_comparison_of_all_pairs(spark):
+    draw = random.Random(5)
+    page = lambda: "/" + "".join(draw.choice("abé/") for _ in range(draw.choice([2, 5, 20, 60]))) + "/index.html"
+    dead, live = sorted({page() for _ in range(60)}), {page(): draw.randint(1, 3) for _ in range(80)}
+    found = redirects.nearest_pages(
+        spark.createDataFrame([(p,) for p in dead], "page string"),
+        spark.createDataFrame(list(live.items()), "page string, n_working long"),
+    )
+    want = {p: min((_edits(p, q), -n, q.encode(), q) for q, n in live.items())[-1] for p in dead}
+    assert dict(map(tuple, found.collect())) == want
+
+
+def test_revisions_grow_to_the_final_figures(spark):
+    day = datetime.date(2025, 7, 1)
+    early, late = _lines(spark, [_line(host="a"), _line(host="b", status=404), "junk"]), _lines(spark, [_line(host="a")], "g")
+    unannounced = _lines(spark, [_line(host="z")], "h")
+    notice = lambda name, at: (name, "s", day, _at(at), None, "LF")
+    notices = spark.createDataFrame(
+        [notice("f", "2025-07-02 01:00:00"), notice("g", "2025-07-04 01:00:00"), notice("f", "2025-07-05 01:00:00")],
+        "file_name string, server string, log_date date, delivered_at timestamp_ntz, compression string, line_ending string",
+    )
+    found = deliveries.report_revisions(notices, parse_requests(early.union(late).union(unannounced)))
+    assert [tuple(row) for row in found.orderBy("delivered_on").collect()] == [
+        (day, datetime.date(2025, 7, 2), 2, 2, 1, 2, False),
+        (day, datetime.date(2025, 7, 4), 3, 2, 1, 3, True),
+    ]
+
+
+def test_released_logs_hide_hosts_and_keep_the_answers(spark, data_dir, workdir):
+    lines = spark.read.parquet(f"{data_dir}/sf0.001/log_lines.parquet")
+    key = b"made up for this test"
+    released = release.write_release(lines, f"{workdir}/out", key)
+    valid = parse_requests(lines, keep_value=True).filter("is_valid").select("file_name", "line_no", "host", "value").collect()
+    want = {}
+    for row in valid:
+        alias = hmac.new(key, row.host.encode(), "sha256").hexdigest()[:32]
+        want[row.file_name, row.line_no] = f"{alias} - - {row.value.split(' ', 3)[3]}"
+    assert {(row.file_name, row.line_no): row.value for row in released.collect()} == want
+
+    again = release.write_release(lines, f"{workdir}/out", key)
+    answers = report.traffic_report(parse_requests(again)).collect()
+    assert bag(answers) == bag(report.traffic_report(parse_requests(lines).filter("is_valid")).collect())
+    # Each written log file holds its lines in their order.
+    written = spark.read.option("lineSep", "\n").text(f"{workdir}/out")
+    for name in {name for name, _ in want}:
+        rows = [row.value for row in written.filter(F.col("file_name") == name).collect()]
+        assert rows == [value for (file, _), value in sorted(want.items()) if file == name]
+
+
+def test_releases_under_different_keys_share_no_pseudonym(spark):
+    hosts = spark.createDataFrame([("a",), ("A",), ("b",)], "host string")
+    names = lambda key: {row[0] for row in hosts.select(release.pseudonym(F.col("host"), key)).collect()}
+    assert len(names(b"k" * 100) | names(b"l")) == 6
+    with pytest.raises(ValueError):
+        release.pseudonym(F.col("host"), b"")
