@@ -1,9 +1,13 @@
 """Toxicity of texts by a weighted finite-state grammar over clauses.
 
-Four small transducers read a clause word by word. One weighs insults, one
-turns a threat followed by its target into a match, and two rescale what is
-matched near a target, after a negation or in reported speech. Composed,
-they give each clause a weight; a text's clause weights make its score.
+A clause is a tape with one symbol per word: the set of roles the word plays
+(insult, threat, target, negation, report). Small transducers read it and mark
+the insults and threats they find near a target, after a negation or in
+reported speech; each reads what the one before wrote. One cascade reads
+from left to right, one from right to left, since "he said" may stand on either
+side of what was said. The marks of a match give its weight, and a text's
+matches its score: a threat counts only if it has a target, and negated or
+reported matches count little.
 
 What insults are is learned: words and word beginnings (for languages that
 build long words) that labelled toxic texts have far more often than others.
@@ -12,14 +16,15 @@ weight to probability.
 
 Edge cases: null and empty texts match nothing and get the score of a text
 without matches; without labels of both kinds nothing is learned and scores
-stay near 0; repeated words count each time.
+stay near 0; repeated words count each time. A text is read once, whatever its
+length.
 """
 
 from __future__ import annotations
 
 import math
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -31,34 +36,92 @@ from logtally.llm.storage import save
 
 #: Labelled documents learned from, picked by a hash of their id.
 LABELLED_ROWS = 50_000
-LEXICON_ROWS = 20_000
 #: Lengths of word beginnings that can stand for a whole family of words.
-STEMS = (5, 6, 7)
-#: How many words a modifier reaches.
+STEMS = (5, 6, 7, 8)
+#: How many words a target or a negation reaches.
 REACH = 3
 
 # English, French, German and Spanish words that set the scene of a clause.
-TARGETS = frozenset("you your he she him her they them tu toi vous ton votre du dich ihr euch dein tú ti usted ustedes".split())
-NEGATIONS = frozenset("not no never isn't aren't pas jamais nicht kein keine nie nunca jamás".split())
-REPORTS = frozenset("said says wrote claimed called dit écrit sagte schrieb nannte dijo escribió llamó".split())
-THREATS = frozenset("kill hurt destroy punch shoot tuer frapper détruire töten schlagen vernichten matar golpear destruir".split())
+TARGETS = frozenset(
+    "you your he she him her they them tu toi te vous ton votre du dich dir ihr euch dein tú ti usted ustedes".split()
+)
+NEGATIONS = frozenset("not no never isn't aren't don't won't pas jamais nicht nie kein keine nunca jamás".split())
+REPORTS = frozenset(
+    "said says wrote writes claimed claims called dit écrit sagt sagte schrieb nannte dijo dice escribió llamó".split()
+)
+# Threatening verbs: a stem, and the endings it takes.
+THREATS = {
+    "kill": "s ed ing", "hurt": "s ing", "destroy": "s ed ing", "punch": "es ed ing", "shoot": "s ing",
+    "tue": "r s z rai ra rons ront", "frappe": "r s z rai ra rons ront", "détrui": "re s t rai ra rons ront",
+    "töte": "n t st", "schlage": "n", "schläg": "t st", "vernichte": "n t st",
+    "mata": "r ré rá remos rán", "golpea": "r ré rá remos rán", "destrui": "r ré rá remos rán",
+}
+_THREATS = frozenset(stem + ending for stem, endings in THREATS.items() for ending in ("", *endings.split()))
+
+#: Weight of a threat with a target; insults have learned weights.
+THREAT_WEIGHT = 6.0
+#: What a mark does to the weight of an insult or threat.
+FACTORS = {"aimed": 1.5, "negated": 0.1, "reported": 0.2}
 
 _WORD = re.compile(r"[^\W\d_]+(?:'[^\W\d_]+)?")
-_CLAUSE = re.compile(r"[.!?;:\n]+")
+_CLAUSE = re.compile(r"[.!?;\n]+")
 
+Symbol = frozenset[str]
 
-@dataclass
-class Nearby:
-    """Transducer whose output is ``factor`` for ``REACH`` words after one of ``words``, else 1."""
 
-    words: frozenset[str]
-    factor: float
-    left: int = 0
+@dataclass(frozen=True)
+class Marker:
+    """Transducer that adds ``mark`` to insults and threats after a word of role ``role``.
+
+    Its state is how many more words it marks; without ``reach`` it marks all
+    the rest of the clause.
+    """
+
+    role: str
+    mark: str
+    reach: int | None = REACH
+
+    def step(self, state: int, symbol: Symbol) -> tuple[int, Symbol]:
+        written = symbol | {self.mark} if state and not symbol.isdisjoint(("insult", "threat")) else symbol
+        if self.role in symbol:
+            return self.reach or 1, written
+        return (max(0, state - 1) if self.reach else state), written
+
+
+class Cascade:
+    """Transducers composed into one, each reading what the one before wrote.
+
+    States and symbols are few, so each transition is worked out only once.
+    """
+
+    def __init__(self, *parts: Marker) -> None:
+        self.parts = parts
+        self.moves: dict[tuple[tuple[int, ...], Symbol], tuple[tuple[int, ...], Symbol]] = {}
 
-    def step(self, word: str) -> float:
-        out = self.factor if self.left else 1.0
-        self.left = REACH if word in self.words else max(0, self.left - 1)
-        return out
+    def _move(self, states: tuple[int, ...], symbol: Symbol) -> tuple[tuple[int, ...], Symbol]:
+        after = []
+        for part, state in zip(self.parts, states):
+            state, symbol = part.step(state, symbol)
+            after.append(state)
+        return tuple(after), symbol
+
+    def read(self, tape: Iterable[Symbol]) -> list[Symbol]:
+        states, written = (0,) * len(self.parts), []
+        for symbol in tape:
+            if (states, symbol) not in self.moves:
+                self.moves[states, symbol] = self._move(states, symbol)
+            states, out = self.moves[states, symbol]
+            written.append(out)
+        return written
+
+
+def _cascades() -> tuple[Cascade, Cascade]:
+    """From left to right, and from right to left: a negation only reaches forward."""
+    both = (Marker("target", "aimed"), Marker("report", "reported", None))
+    return Cascade(Marker("negation", "negated"), *both), Cascade(*both)
+
+
+_ROLES = {"target": TARGETS, "negation": NEGATIONS, "report": REPORTS, "threat": _THREATS}
 
 
 @dataclass
@@ -69,6 +132,7 @@ class Grammar:
     slope: float = 1.0
     offset: float = -6.0
     known: dict[str, float] = field(default_factory=dict)
+    cascades: tuple[Cascade, Cascade] = field(default_factory=_cascades)
 
     def insult(self, word: str) -> float:
         """Weight of a word by itself or by its beginning."""
@@ -80,23 +144,29 @@ class Grammar:
                 self.known[word] = weight
         return weight
 
+    def _symbol(self, word: str) -> Symbol:
+        roles = [role for role, words in _ROLES.items() if word in words]
+        return frozenset(roles + ["insult"] if self.insult(word) else roles)
+
     def clause(self, words: list[str]) -> float:
-        """Weight of the composed transducers' matches in one clause."""
-        targeted, negated, reported = Nearby(TARGETS, 1.5), Nearby(NEGATIONS, 0.3), Nearby(REPORTS, 0.5)
-        threatened, total = Nearby(THREATS, 4.0), 0.0
-        for word in words:
+        """Weight of the insults and threats in one clause, by their marks."""
+        if _THREATS.isdisjoint(words) and not any(map(self.insult, words)):
+            return 0.0
+        forward, backward = self.cascades
+        tape = backward.read(reversed(forward.read(map(self._symbol, words))))[::-1]
+        total = 0.0
+        for word, marks in zip(words, tape):
             weight = self.insult(word)
-            threat = threatened.step(word)
-            if word in TARGETS and threat > 1:
-                weight += threat
-            total += weight * targeted.step(word) * negated.step(word) * reported.step(word)
+            if "threat" in marks and "aimed" in marks:
+                weight += THREAT_WEIGHT
+            total += weight * math.prod(factor for mark, factor in FACTORS.items() if mark in marks)
         return total
 
     def weigh(self, text: str | None) -> float:
         """Weight of all clauses, growing slowly once there are many."""
         lowered = (text or "").lower()
         words = set(_WORD.findall(lowered))
-        if words.isdisjoint(THREATS) and not any(map(self.insult, words)):
+        if words.isdisjoint(_THREATS) and not any(map(self.insult, words)):
             return 0.0
         return math.log1p(sum(self.clause(_WORD.findall(part)) for part in _CLAUSE.split(lowered)))
 
@@ -116,7 +186,8 @@ def _lexicon(labelled: DataFrame) -> dict[str, float]:
         return {}
     odds = F.log((F.col("yes") + 0.5) / (totals[0] + 1)) - F.log((F.col("no") + 0.5) / (totals[1] + 1))
     strong = counts.filter("yes >= 4 and yes >= 2 * no and entry <> ''").withColumn("odds", odds).filter("odds > 2.5")
-    return {row["entry"]: row["odds"] for row in strong.orderBy(F.desc("yes"), "entry").limit(LEXICON_ROWS).collect()}
+    # Entries of the bounded sample of labelled rows only, each in four toxic texts or more.
+    return {row["entry"]: row["odds"] for row in strong.collect()}
 
 
 def _longer(size: int) -> Callable[[Column], Column]:
