@@ -35,10 +35,11 @@ def start_request_ingest(
 
     The Parquet file sink commits each micro-batch's files in its own log
     (``_spark_metadata``) together with the checkpoint, so each line lands
-    exactly once across restarts; readers see committed files only.
+    exactly once across restarts; readers see committed files only. Each
+    micro-batch adds a few files a day, not one from every task.
     """
     return (
-        ingest.stored_rows(lines)
+        ingest.by_day(ingest.stored_rows(lines))
         .writeStream.format("parquet")
         .partitionBy("is_valid", "day")
         .option("checkpointLocation", checkpoint)

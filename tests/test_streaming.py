@@ -84,6 +84,19 @@ def test_ingest_exactly_once(spark, arrivals):
     assert bag(got.collect()) == bag(parse_requests(df).collect())
 
 
+def test_ingest_writes_one_file_for_a_small_day(spark, arrivals):
+    import glob
+
+    df, _, workdir = arrivals
+    feed, table = f"{workdir}/feed", f"{workdir}/table"
+    df.repartition(4).write.parquet(feed)
+    jobs.start_request_ingest(sources.log_line_stream(spark, feed), table, f"{workdir}/ckpt").awaitTermination()
+    days = glob.glob(f"{table}/is_valid=*/day=*")
+    assert len(days) == 5  # four days, and the malformed lines
+    assert len(glob.glob(f"{table}/is_valid=*/day=*/*.parquet")) == len(days)
+    assert jobs.read_ingested(spark, table).count() == df.count()
+
+
 def test_word_counts(spark, workdir):
     lines = spark.createDataFrame(
         [("t", i, v) for i, v in enumerate(["a b", "", "b  c", "   ", "a"] * 20)],
