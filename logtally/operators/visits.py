@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from logtally.operators.traffic import SESSION_GAP_SECONDS, valid
+from logtally.session import save_checkpoint
 
 
 def entry_exit_pages(details: DataFrame, gap: int = SESSION_GAP_SECONDS) -> DataFrame:
@@ -71,13 +72,13 @@ def request_gaps(details: DataFrame) -> DataFrame:
 
     Lines of one second are counted first. A host's seconds are then put in
     order piece by piece, and each piece's last second meets the first of
-    the next, so that no task orders all of a busy host's lines.
+    the next, so that no task orders all of a busy host's lines. The counted
+    seconds are saved, as both steps need them and lines are slow to parse.
     """
-    moments = (
+    moments = save_checkpoint(
         valid(details).filter(F.col("seconds").isNotNull())
         .groupBy("host", "seconds").agg(F.count(F.lit(1)).alias("n"))
-        .withColumn("stretch", F.floor(F.col("seconds") / GAP_STRETCH_SECONDS))
-    )
+    ).withColumn("stretch", F.floor(F.col("seconds") / GAP_STRETCH_SECONDS))
     inside = Window.partitionBy("host", "stretch").orderBy("seconds")
     one, none = (F.lit(n).cast("bigint") for n in (1, 0))
     paces = F.array(

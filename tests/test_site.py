@@ -124,6 +124,20 @@ def test_request_gaps_match_sorted_gaps(spark):
     assert {row.host: tuple(row)[1:] for row in found} == want
 
 
+def test_request_gaps_parse_every_line_once(spark):
+    details = _details(spark, [_line(host=f"h{i % 3}") for i in range(30)]).select("host", "is_valid", "seconds")
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    found = visits.request_gaps_by_host(details.mapInPandas(counted, details.schema)).collect()
+    assert {row.host: row.n_gaps for row in found} == {"h0": 9, "h1": 9, "h2": 9}
+    assert read.value == 30
+
+
 def _steady(days, per_hour, hours=(9, 10)):
     return {(day, hour): per_hour for day in range(1, days + 1) for hour in hours}
 
