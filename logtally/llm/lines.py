@@ -28,8 +28,6 @@ from pyspark.sql import functions as F
 from logtally.llm.storage import broadcast_if_small, save, save_result
 from logtally.llm.text import bind, words
 
-#: So many of the commonest words are ordered by their counts, behind all others.
-RANKED = 1 << 14
 #: Places in the table that says how common a word is; words that share one only lose their exact order.
 BUCKETS = 1 << 17
 #: How often sets meet the earliest one with the same prefix word before they meet all others.
@@ -54,16 +52,17 @@ def _bucket(word: Column) -> Column:
 def _rarity(docs: DataFrame) -> Column:
     """An array that says for each bucket how common its words are, as the logarithm of a count.
 
-    Every word is counted, and the counts of the ``RANKED`` commonest are
-    kept; a rare word stays rare however many there are. The ``BUCKETS`` small
-    numbers become a constant of the plan, which unlike a joined column isn't
-    copied into every row.
+    Every word counts for its bucket. Rare words are spread evenly, so all
+    buckets start from much the same level and common words stand out from it,
+    however many different words there are. The ``BUCKETS`` small numbers become
+    a constant of the plan, which unlike a joined column isn't copied into every row.
     """
     word = docs.filter(F.col("doc_id").isNotNull()).select(F.explode_outer(words(F.lower("text"))).alias("word"))
-    counts = word.filter("word is not null").groupBy(F.xxhash64("word").alias("hash")).agg(F.count(F.lit(1)).alias("n"))
-    top = counts.orderBy(F.desc("n"), "hash").limit(RANKED)
+    counts = word.filter("word is not null").groupBy(_bucket(F.xxhash64("word")).alias("bucket")).agg(
+        F.log2(F.count(F.lit(1))).cast("int")
+    )
     common = ["0"] * BUCKETS
-    for bucket, n in top.select(_bucket(F.col("hash")), F.log2("n").cast("int")).collect()[::-1]:
+    for bucket, n in counts.collect():
         common[bucket] = str(n)
     return F.split(F.lit(",".join(common)), ",").cast("array<bigint>")
 

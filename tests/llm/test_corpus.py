@@ -228,3 +228,11 @@ def test_pipeline_runs_all_stages(spark, data_dir):
     out = corpus_pipeline.run(spark, f"{data_dir}/sf0.001")
     assert out.columns == ["doc_id", "text", "lang", "source", "n_chars"]
     assert 0 < out.select("doc_id").distinct().count() < 200
+
+
+def test_every_word_counts_when_lines_are_ordered(spark):
+    # Made-up words, each twice, more than were once ranked.
+    docs = spark.range(20_000).selectExpr("id AS doc_id", "concat('w', id, ' w', id) AS text")
+    levels = spark.range(1).select(lines._rarity(docs)).first()[0]
+    buckets = docs.select(lines._bucket(F.xxhash64(F.split("text", " ")[0]))).distinct().count()
+    assert sum(level >= 1 for level in levels) == buckets
