@@ -8,6 +8,7 @@ from logtally.operators import traffic, words
 from logtally.operators.requests import parse_requests
 from logtally.plans import report
 from logtally.streaming import jobs, sources
+from logtally.streaming import state as state_tables
 
 from .helpers import bag
 
@@ -164,3 +165,21 @@ def test_batch_replayed_after_a_crash_counts_once(spark, arrivals):
         traffic.requests_per_host(req).collect()
     )
     assert jobs.read_ingested(spark, table).count() == df.count()
+
+
+@pytest.mark.parametrize("start", [jobs.start_host_flags])
+def test_state_has_no_more_partitions_than_cores_need(spark, workdir, start):
+    feed = f"{workdir}/feed"
+    lines = [("f", i, v) for i, v in enumerate(_made_up_lines(60))]
+    spark.createDataFrame(lines, "file_name string, line_no long, value string").coalesce(1).write.parquet(feed)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "150")
+    try:
+        query = start(sources.log_line_stream(spark, feed), f"{workdir}/sink", f"{workdir}/ckpt")
+        query.awaitTermination()
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "150"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    (state,) = query.lastProgress["stateOperators"]
+    assert state["numRowsTotal"] > 0
+    assert state["numShufflePartitions"] <= max(state_tables.MIN_STATE_PARTITIONS, spark.sparkContext.defaultParallelism)
