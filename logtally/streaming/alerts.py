@@ -20,7 +20,7 @@ from logtally.functions.logline import utc_time
 from logtally.operators.requests import parse_requests
 from logtally.operators.traffic import with_status
 from logtally.session import make_dirs
-from logtally.streaming.state import DEFAULT_SNAPSHOT_EVERY, change_writer, current
+from logtally.streaming.state import DEFAULT_SNAPSHOT_EVERY, change_writer, current, partitions_for_state
 
 KEYS = ["url", "hour_start"]
 SCHEMA = "url string, hour_start timestamp_ntz, n bigint"
@@ -46,13 +46,14 @@ def start_dead_link_alerts(
 
     failures = with_status(parse_requests(lines, details=True)).filter(F.col("seconds").isNotNull())
     hour = F.floor(F.col("seconds") / 3600) * 3600
-    return (
+    writer = (
         failures.groupBy("url", utc_time(hour).alias("hour_start")).agg(F.count(F.lit(1)).alias("n"))
         .writeStream.outputMode("update").foreachBatch(write)
         .option("checkpointLocation", checkpoint)
         .trigger(**(trigger or {"availableNow": True}))
-        .start()
     )
+    with partitions_for_state(spark):
+        return writer.start()
 
 
 def read_alerts(spark: SparkSession, sink: str) -> DataFrame:
