@@ -167,8 +167,10 @@ def test_batch_replayed_after_a_crash_counts_once(spark, arrivals):
     assert jobs.read_ingested(spark, table).count() == df.count()
 
 
-@pytest.mark.parametrize("start", [jobs.start_host_flags, alerts.start_dead_link_alerts, jobs.start_not_found_by_url,
-    jobs.start_requests_per_host, jobs.start_word_counts])
+@pytest.mark.parametrize("start", [
+    jobs.start_host_flags, jobs.start_not_found_by_url, jobs.start_requests_per_host,
+    jobs.start_word_counts, jobs.start_not_found_by_day, alerts.start_dead_link_alerts,
+])
 def test_state_has_no_more_partitions_than_cores_need(spark, workdir, start):
     feed = f"{workdir}/feed"
     lines = [("f", i, v) for i, v in enumerate(_made_up_lines(60))]
