@@ -108,11 +108,12 @@ def _described(docs: DataFrame, similarity: float, min_words: int) -> DataFrame:
 
 
 def _may_match(similarity: float) -> Column:
-    """Whether sizes, places of the shared word and parities leave room for the similarity.
+    """Whether ``a`` comes before ``b``, and parities, sizes and places of the shared word leave room for the similarity.
 
     For entries ``a`` and ``b``. A word further on in one set than in the
     other, and every bit in which the parities differ, stand for words that
-    one side lacks.
+    one side lacks. Parities come first: they rule out most pairs, and a pair
+    is tested no further then.
     """
     percent = round(100 * similarity)
     sizes = F.col("a.size") + F.col("b.size")
@@ -121,10 +122,12 @@ def _may_match(similarity: float) -> Column:
         F.col("a.size") - F.col("a.place"), F.col("b.size") - F.col("b.place")
     )
     differ = sum(F.bit_count(F.col(f"a.{half}").bitwiseXOR(F.col(f"b.{half}"))) for half in ("parity", "parity_2"))
+    same_text = F.col("a.doc_id") == F.col("b.doc_id")
     return (
-        (100 * smaller >= percent * larger)
+        (differ * (100 + percent) <= (100 - percent) * sizes)
+        & (100 * smaller >= percent * larger)
         & (shared * (100 + percent) >= percent * sizes)
-        & (differ * (100 + percent) <= (100 - percent) * sizes)
+        & ((F.col("a.doc_id") < F.col("b.doc_id")) | (same_text & (F.col("a.line_no") < F.col("b.line_no"))))
     )
 
 
@@ -171,7 +174,7 @@ def _find_repeated(docs: DataFrame, similarity: float, min_words: int) -> DataFr
         return lines.select(F.posexplode("prefix").alias("place", "word"), *fields, *more)
 
     at = lambda side: F.struct(f"{side}.doc_id", f"{side}.line_no")
-    matching = (F.col("a.word") == F.col("b.word")) & (at("a") < at("b")) & _may_match(similarity)
+    matching = (F.col("a.word") == F.col("b.word")) & _may_match(similarity)
     pair = [at("a").alias("a"), at("b").alias("b")]
 
     settled, still_open, unused = None, firsts, firsts
