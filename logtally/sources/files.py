@@ -26,8 +26,8 @@ from pyspark.sql import functions as F
 from logtally.session import bytes_setting, path_component, save_checkpoint
 
 # Above this many file splits the split table is joined with a shuffle
-# instead of being broadcast; each split row is a path and four longs
-# (about 15 MB at the limit).
+# instead of being broadcast; each split row is a path, a file name and four
+# longs (about 25 MB at the limit).
 BROADCAST_SPLIT_LIMIT = 100_000
 
 SPLIT_MISMATCH = (
@@ -137,6 +137,7 @@ def _number(spark: SparkSession, text: DataFrame, root: str | None) -> DataFrame
         splits.select(
             "_path",
             "_block",
+            _relative_name(spark, F.col("_path"), root).alias("_name"),
             "_first_row",
             "_n",
             F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"),
@@ -150,11 +151,10 @@ def _number(spark: SparkSession, text: DataFrame, root: str | None) -> DataFrame
     numbered = scan.join(splits, ["_path", "_block"], "left")
     offset = F.col("_row") - F.col("_first_row")
     mismatch = F.col("_first_row").isNull() | (offset < 0) | (offset >= F.col("_n"))
-    line_no = F.when(mismatch, F.raise_error(F.lit(SPLIT_MISMATCH)).cast("bigint")).otherwise(
-        offset + F.col("_before") + 1
-    )
+    fail = F.raise_error(F.lit(SPLIT_MISMATCH))
+    line_no = F.when(mismatch, fail.cast("bigint")).otherwise(offset + F.col("_before") + 1)
     return numbered.select(
-        _relative_name(spark, F.col("_path"), root).alias("file_name"),
+        F.coalesce(F.col("_name"), fail.cast("string")).alias("file_name"),
         line_no.alias("line_no"),
         "value",
     )
@@ -170,10 +170,10 @@ def read_numbered_lines(
     ``line_no`` is the 1-based line number within the file. A text scan
     reads each file split in order within one task, so a row's number is
     its position in its split plus the lines of the file's earlier splits.
-    A first read counts lines per split (one small row per split, not per
-    line, checkpointed); the second read numbers its rows by joining that
-    table, broadcast while the split count is below
-    ``BROADCAST_SPLIT_LIMIT``. Both reads must plan the same splits:
+    A first read counts lines per split and works out the file's name (one
+    small row per split, not per line, checkpointed); the second read takes
+    names and numbers by joining that table, broadcast while the split
+    count is below ``BROADCAST_SPLIT_LIMIT``. Both reads must plan the same splits:
     split planning is pinned for the session, and a row whose split or
     position does not match fails the job rather than get a wrong number.
     Gzip files are never split.

@@ -191,3 +191,11 @@ def test_file_names_with_spaces_percent_and_plus(spark, workdir):
     assert sorted((r.file_name, r.line_no, r.value) for r in rows) == [
         ("/odd names/a b%c+d é.log", 1, "x"), ("/odd names/a b%c+d é.log", 2, "y")
     ]
+
+
+def test_file_names_are_worked_out_per_split_not_per_line(spark, landed):
+    root, _ = landed
+    numbered = read_numbered_lines(spark, f"{root}/srv/*/*", root=root)
+    plan = numbered._jdf.queryExecution().optimizedPlan().toString()
+    # The one replacement left on each line drops the carriage return of its line end.
+    assert plan.count("regexp_replace(") == 1 and "regexp_replace(value" in plan
