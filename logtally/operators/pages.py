redirect_map: read the time of each line once

Symptom: Finding where dead pages moved to spent nearly all its CPU in the first stage, which reads the lines and groups them by page and second.
Evidence: That stage took 53 of about 61 CPU seconds over 2.4 million lines. The test for a readable time stood as a filter on the lines, so the optimizer moved it below the parsing: the plan split each line again for every part of its stamp, only to compute the same time once more afterwards.
Fix: Lines without a readable time now count as nothing in the grouping, and groups in which nothing counts are dropped after it.
Effect: at 1 GB of input CPU 1192 -> 408 s, shuffle 0.56 -> 0.56 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.53 GB, longest task 98 -> 21 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 5867 -> 1661 s, shuffle 3.28 -> 3.28 GB, spill 0.00 -> 0.00 GB, read 3.20 -> 3.20 GB, longest task 135 -> 38 s, peak JVM execution memory of a task 1042 -> 1042 MB; with hot keys, at 1 GB of input CPU 1118 -> 426 s, shuffle 0.56 -> 0.56 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.53 GB, longest task 83 -> 23 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -31,12 +31,14 @@ def _fails() -> Column:
 def page_moments(details: DataFrame) -> DataFrame:
     """``url, seconds, n_working, n_failures``: what each URL did in each second.
 
-    Only lines with a readable stamp count.
+    Only lines with a readable stamp count. The others are left out after the
+    grouping: as a filter on the lines, the test would read every stamp twice.
     """
-    rows = valid(details).filter(F.col("seconds").isNotNull() & (_works() | _fails()))
-    return rows.groupBy("url", "seconds").agg(
-        F.count_if(_works()).alias("n_working"), F.count_if(_fails()).alias("n_failures")
+    readable = F.col("seconds").isNotNull()
+    moments = valid(details).filter(_works() | _fails()).groupBy("url", "seconds").agg(
+        F.count_if(readable & _works()).alias("n_working"), F.count_if(readable & _fails()).alias("n_failures")
     )
+    return moments.filter((F.col("n_working") > 0) | (F.col("n_failures") > 0))
 
 
 def failures_since(moments: DataFrame, last_worked: DataFrame) -> DataFrame:

@@ -75,6 +75,17 @@ def test_broken_pages(spark):
     assert pages.broken_pages(_details(spark, values[:0])).count() == 0
 
 
+def test_page_moments_read_each_stamp_once_and_skip_unreadable_ones(spark):
+    noon, never = "01/Jul/2025:12:00:00 +0000", "31/Jun/2025:12:00:00 +0000"
+    values = [_line("/a", 200, noon), _line("/a", 404, noon), _line("/a", 404, never), _line("/b", 404, "?"),
+              _line("/c", 500, noon), "junk", ""]
+    moments = pages.page_moments(_details(spark, values))
+    assert [tuple(row) for row in moments.collect()] == [("/a", 1751371200, 1, 1)]
+    assert pages.page_moments(_details(spark, values[2:])).count() == 0
+    plan = moments._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count(" RLIKE ") + plan.count("RLIKE(") == 1
+
+
 def test_broken_folders_name_the_outermost_folder_once(spark):
     values = [_line(f"/docs/old/{i % 3}/p{i}?q=/x/", 404) for i in range(12)]
     values += [_line("/docs/old/"), _line("/docs/new", 200), _line("/docs/new2", 200), _line("/one/a", 404)]
