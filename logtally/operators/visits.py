entry_exit_pages: order sessions by narrower rows, read each time once

Symptom: Counting where sessions begin and end moved 226 MB through shuffles for 60 MB of stored log lines.
Evidence: Of that, 97 MB went into the step that puts each host's stretches of 30 minutes in order. Its rows held some values twice, and the last line's URL and time even where a stretch has a single line. The filter on readable times also made the plan take each stamp apart many times.
Fix: A stretch is now a host, two moments and two URLs, the second of each only if the last line differs from the first. Lines without a readable time are dropped after the grouping.
Effect: at 1 GB of input CPU 1358 -> 477 s, shuffle 1.95 -> 1.67 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 0.58 GB, longest task 107 -> 32 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 6821 -> 2164 s, shuffle 10.30 -> 9.09 GB, spill 0.00 -> 0.00 GB, read 3.48 -> 3.48 GB, longest task 168 -> 49 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 1288 -> 533 s, shuffle 1.95 -> 1.67 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 0.58 GB, longest task 116 -> 36 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -22,19 +22,33 @@ def entry_exit_pages(details: DataFrame, gap: int = SESSION_GAP_SECONDS) -> Data
     Each host's time is cut into stretches of ``gap`` seconds, inside which no
     session can end; only the first and last line of a stretch matter, so even
     the busiest host is a few rows a day by the time its stretches are ordered.
+    To order stretches takes two moments and two URLs of each, and only one of
+    either where first and last line are the same.
+
+    Lines without a readable stamp form stretches that are dropped after the
+    grouping: as a filter on the lines, the test would read every stamp twice.
     """
     line = F.struct("seconds", "file_name", "line_no", "url")
+    several = F.col("first") != F.col("last")
     stretches = (
-        valid(details).filter(F.col("seconds").isNotNull())
+        valid(details)
         .groupBy("host", F.floor(F.col("seconds") / gap).alias("stretch"))
         .agg(F.min(line).alias("first"), F.max(line).alias("last"))
+        .filter(F.col("first.seconds").isNotNull())
+        .select(
+            "host",
+            F.col("first.seconds").alias("begun"), F.col("first.url").alias("first_url"),
+            F.when(several, F.col("last.seconds")).alias("ended"), F.when(several, F.col("last.url")).alias("last_url"),
+        )
     )
-    in_order = Window.partitionBy("host").orderBy("stretch")
-    begins = F.col("first.seconds") - F.lag("last.seconds").over(in_order) > gap
-    ends = F.lead("first.seconds").over(in_order) - F.col("last.seconds") > gap
+    in_order = Window.partitionBy("host").orderBy("begun")
+    before = F.coalesce(F.lag("ended").over(in_order), F.lag("begun").over(in_order))
+    begins = F.col("begun") - before > gap
+    ends = F.lead("begun").over(in_order) - F.coalesce("ended", "begun") > gap
+    last_url = F.when(F.col("ended").isNull(), F.col("first_url")).otherwise(F.col("last_url"))
     marked = stretches.select(
-        F.when(F.coalesce(begins, F.lit(True)), F.col("first.url")).alias("entry"),
-        F.when(F.coalesce(ends, F.lit(True)), F.col("last.url")).alias("exit"),
+        F.when(F.coalesce(begins, F.lit(True)), F.col("first_url")).alias("entry"),
+        F.when(F.coalesce(ends, F.lit(True)), last_url).alias("exit"),
     )
     sides = F.array(
         F.struct(F.col("entry").alias("url"), F.lit(1).alias("enters")),

@@ -108,6 +108,38 @@ def test_entry_and_exit_pages(spark):
     assert found == {"/in": (2, 1), "/out": (0, 1), "/alone": (1, 1)}
 
 
+def test_sessions_equal_a_walk_through_each_hosts_lines(spark):
+    rng = random.Random(7)
+    start = datetime.datetime(2025, 7, 1)
+    # Made-up requests: few hosts and moments, so that pauses of exactly 30 minutes and equal seconds occur.
+    made = [(rng.choice("abc"), 600 * rng.randrange(300) + rng.choice([0, 0, 1]), f"/{rng.randrange(9)}") for _ in range(150)]
+    values = [_line(url, at=f"{start + datetime.timedelta(seconds=s):%d/%b/%Y:%H:%M:%S} +0000", host=host) for host, s, url in made]
+    odd = [_line("/odd", at="31/Jun/2025:10:00:00 +0000", host="a"), _line("/odd", at="?", host="z"), "junk", ""]
+    want, last = {}, {}
+    for host, second, _, url in sorted((host, s, i, url) for i, (host, s, url) in enumerate(made)):
+        if host not in last or second - last[host][0] > 1800:
+            want.setdefault(url, [0, 0])[0] += 1
+            if host in last:
+                want.setdefault(last[host][1], [0, 0])[1] += 1
+        last[host] = second, url
+    for _, url in last.values():
+        want.setdefault(url, [0, 0])[1] += 1
+    lines = _lines(spark, values + odd)
+    for repeats in (1, 2):  # a line that is stored twice begins no session of its own
+        details = parse_requests(lines if repeats == 1 else lines.union(lines), details=True)
+        found = visits.entry_exit_pages(details)
+        assert {row.url: [row.n_entries, row.n_exits] for row in found.collect()} == want
+    assert visits.entry_exit_pages(_details(spark, odd)).count() == 0
+
+
+def test_sessions_order_narrow_rows_and_read_each_stamp_once(spark):
+    plan = visits.entry_exit_pages(_details(spark, [_line()]))._jdf.queryExecution().optimizedPlan()
+    assert plan.toString().count("RLIKE(") == 1
+    while plan.nodeName() != "Window":
+        plan = plan.children().apply(0)
+    assert plan.children().apply(0).output().size() == 5  # the host, two moments and two URLs
+
+
 def test_retention_counts_every_host_once_in_week_zero(spark):
     days = [("a", "01/Jul"), ("a", "06/Jul"), ("a", "07/Jul"), ("b", "02/Jul"), ("b", "21/Jul"), ("c", "08/Jul")]
     values = [_line(at=f"{day}/2025:10:00:00 +0000", host=host) for host, day in days]
